@@ -17,3 +17,21 @@ streaming  Structured Streaming versions of the jobs that consume data as it lan
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions run inside ``mapInPandas`` and streaming ``foreachBatch`` then
+    work on executors where the package is not installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
