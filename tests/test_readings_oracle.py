@@ -49,3 +49,9 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_write_readings_csv_matches_sql(spark, data_dir):
+    from thermofeed.plans import exports
+
+    assert_same(exports.write_readings_csv_job(spark, data_dir), data_dir, exports.WRITE_READINGS_CSV_SQL)
