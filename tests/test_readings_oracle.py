@@ -55,3 +55,27 @@ def test_write_readings_csv_matches_sql(spark, data_dir):
     from thermofeed.plans import exports
 
     assert_same(exports.write_readings_csv_job(spark, data_dir), data_dir, exports.WRITE_READINGS_CSV_SQL)
+
+
+BLOCK_CASES = {
+    "filter_equals": ("filter_equals_job", "FILTER_EQUALS_SQL"),
+    "exact_quantiles": ("exact_quantiles_job", "EXACT_QUANTILES_SQL"),
+    "filter_between": ("filter_between_job", "FILTER_BETWEEN_SQL"),
+    "union_by_name": ("union_by_name_job", "UNION_BY_NAME_SQL"),
+    "timestamp_to_date": ("timestamp_to_date_job", "TIMESTAMP_TO_DATE_SQL"),
+    "parse_iso_date": ("parse_iso_date_job", "PARSE_ISO_DATE_SQL"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BLOCK_CASES))
+def test_building_blocks_match_sql(spark, data_dir, name):
+    from thermofeed.plans import blocks
+
+    job, sql = BLOCK_CASES[name]
+    assert_same(getattr(blocks, job)(spark, data_dir), data_dir, getattr(blocks, sql))
+
+
+def test_csv_round_trip_gives_clean_rows(spark, data_dir):
+    from thermofeed.plans import blocks
+
+    assert_same(blocks.csv_scan_job(spark, data_dir), data_dir, readings.CLEAN_READINGS_SQL)
