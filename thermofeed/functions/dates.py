@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day-first reading time: day, month, four-digit year, hour, minute.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+# Day-first reading time: day, month, four-digit year, hour, minute; one
+# pattern letter per field accepts both padded and unpadded numbers.
+DAY_FIRST_FORMAT = "d-M-yyyy H:m"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -24,25 +25,22 @@ def _col(c) -> Column:
 def try_parse_day_first(c) -> Column:
     """Day-first text to ``timestamp_ntz``; null when the text is not a valid time.
 
-    The shape is checked with one regular expression and the calendar with
-    ``try_make_timestamp_ntz``, so 31 February gives null rather than a
-    rolled-over date.
+    Spark's parser with the one-letter pattern accepts padded and unpadded
+    fields, rejects impossible dates such as 31 February, other orders and
+    stray spaces. Validity is checked with the non-raising parser first, so
+    the zone-less parse only ever sees valid text.
     """
     text = _col(c)
-    parts = F.split(text, "[- :]")
-    ts = F.try_make_timestamp_ntz(
-        parts.getItem(2).cast("int"), parts.getItem(1).cast("int"), parts.getItem(0).cast("int"),
-        parts.getItem(3).cast("int"), parts.getItem(4).cast("int"), F.lit(0))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), ts)
+    return F.when(F.try_to_timestamp(text, F.lit(DAY_FIRST_FORMAT)).isNotNull(),
+                  F.to_timestamp_ntz(text, F.lit(DAY_FIRST_FORMAT)))
 
 
 def parse_day_first(c, what: str = "noted_date") -> Column:
     """Day-first text to ``timestamp_ntz``; null stays null, bad text fails the job."""
     text = _col(c)
-    parsed = try_parse_day_first(text)
-    return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-            .when(parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)).cast("timestamp_ntz"))
+    parsed = F.to_timestamp_ntz(text, F.lit(DAY_FIRST_FORMAT))
+    return (F.when(text.isNotNull() & parsed.isNull(),
+                   F.raise_error(F.concat(F.lit(f"invalid {what}: "), text)).cast("timestamp_ntz"))
             .otherwise(parsed))
 
 
