@@ -43,7 +43,7 @@ def xml_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_unnest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per non-null pet of the valid documents, in array order."""
     parsed = feeds.parse_pet_documents(read_table(spark, data_dir, "pet_feeds"))
-    return parsed.filter("valid").select("doc_id", F.posexplode("doc.pets").alias("pet_index", "pet")) \
+    return feeds.valid_items(parsed, "pets", "pet", "pet_index") \
         .filter(F.col("pet").isNotNull()).select("doc_id", F.col("pet_index").cast("int"), "pet")
 
 

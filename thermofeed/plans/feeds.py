@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermofeed.operators.joins import materialize
 from thermofeed.session import work_dir
 from thermofeed.sources.documents import (CORRUPT, json_object_shape, json_parse, xml_parse,
                                           xml_single_root)
@@ -47,10 +48,21 @@ def parse_pet_documents(feeds: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def valid_items(parsed: DataFrame, array_field: str, item: str, index: str) -> DataFrame:
+    """Elements of ``doc.<array_field>`` of valid documents, with their 0-based position.
+
+    Invalid documents explode to nothing. Writing the validity test inside
+    the generator, rather than as a filter on the parsed column, keeps the
+    optimizer from copying the parse into a pushed-down filter, so every
+    document is parsed exactly once.
+    """
+    items = F.when(F.col("valid"), F.col(f"doc.{array_field}"))
+    return parsed.select("doc_id", F.posexplode(items).alias(index, item))
+
+
 def pet_rows(parsed: DataFrame) -> DataFrame:
     """One row per non-null pet of the valid documents, in array order."""
-    pets = parsed.filter("valid").select("doc_id", F.posexplode("doc.pets").alias("pet_index", "pet")) \
-        .filter(F.col("pet").isNotNull())
+    pets = valid_items(parsed, "pets", "pet", "pet_index").filter(F.col("pet").isNotNull())
     return pets.select(
         "doc_id", F.col("pet_index").cast("int").alias("pet_index"),
         F.col("pet.name").alias("name"), F.col("pet.species").alias("species"),
@@ -65,10 +77,16 @@ def pet_rows_out(parsed: DataFrame) -> Column:
     return F.when(F.col("valid"), n).otherwise(F.lit(0)).cast("bigint")
 
 
+def invalid_documents(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the invalid documents, selected inside a generator like ``valid_items``."""
+    keep = F.when(~F.col("valid"), F.array(F.struct(*[F.col(c) for c in columns])))
+    return parsed.select(F.inline(keep))
+
+
 def quarantine(parsed: DataFrame, feed: str) -> DataFrame:
-    return parsed.filter(~F.col("valid")).select(
-        F.lit(feed).alias("feed"), "doc_id", "source_url", "fetched_at",
-        F.lit("malformed").alias("reason"), "body")
+    bad = invalid_documents(parsed, ["doc_id", "source_url", "fetched_at", "body"])
+    return bad.select(F.lit(feed).alias("feed"), "doc_id", "source_url", "fetched_at",
+                      F.lit("malformed").alias("reason"), "body")
 
 
 # -- nutrition ---------------------------------------------------------------
@@ -147,7 +165,7 @@ def food_columns(food: Column) -> list[Column]:
 
 
 def food_rows(parsed: DataFrame) -> DataFrame:
-    foods = parsed.filter("valid").select("doc_id", F.posexplode("doc.food").alias("food_index", "food"))
+    foods = valid_items(parsed, "food", "food", "food_index")
     return foods.select("doc_id", F.col("food_index").cast("int").alias("food_index"),
                         *food_columns(F.col("food")))
 
@@ -209,8 +227,9 @@ def flatten_nutrition_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame
 def linearize_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten both feeds, write their tables and quarantine, and report per document."""
     out = work_dir(spark, "linearize_feeds")
-    pets = parse_pet_documents(read_table(spark, data_dir, "pet_feeds"))
-    foods = parse_nutrition_documents(read_table(spark, data_dir, "nutrition_feeds"))
+    # Each document is parsed once; the four outputs read that one result.
+    pets = materialize(parse_pet_documents(read_table(spark, data_dir, "pet_feeds")))
+    foods = materialize(parse_nutrition_documents(read_table(spark, data_dir, "nutrition_feeds")))
     pet_rows(pets).write.mode("overwrite").parquet(f"{out}/pets")
     food_rows(foods).write.mode("overwrite").parquet(f"{out}/foods")
     quarantine(pets, "pets").unionByName(quarantine(foods, "nutrition")) \
@@ -239,7 +258,7 @@ def manufacturer_nutrition_summary_job(spark: SparkSession, data_dir: str) -> Da
 
 def favourite_food_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_pet_documents(read_table(spark, data_dir, "pet_feeds"))
-    pets = parsed.filter("valid").select(F.explode("doc.pets").alias("pet")).filter(F.col("pet").isNotNull())
+    pets = valid_items(parsed, "pets", "pet", "pet_index").filter(F.col("pet").isNotNull())
     foods = pets.select(F.explode("pet.favFoods").alias("food")).filter(F.col("food").isNotNull())
     return foods.groupBy("food").agg(F.count(F.lit(1)).alias("pets"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermofeed.plans.feeds import parse_pet_documents, pet_rows
+from thermofeed.plans.feeds import invalid_documents, parse_pet_documents, pet_rows
 from thermofeed.session import work_dir
 from thermofeed.sources.exports import export_rows, parse_export_files, reject_reason
 from thermofeed.streaming.common import file_stream, read_batches, run_batches, table_stream_path, write_batch
@@ -54,8 +54,7 @@ def flatten_pet_batch(out: str):
     def handle(docs: DataFrame, batch_id: int) -> None:
         parsed = parse_pet_documents(docs)
         write_batch(pet_rows(parsed), f"{out}/pets", batch_id)
-        write_batch(parsed.filter(~F.col("valid")).select("doc_id", "source_url", "body"),
-                    f"{out}/quarantine", batch_id)
+        write_batch(invalid_documents(parsed, ["doc_id", "source_url", "body"]), f"{out}/quarantine", batch_id)
     return handle
 
 
