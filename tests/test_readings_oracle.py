@@ -79,3 +79,25 @@ def test_csv_round_trip_gives_clean_rows(spark, data_dir):
     from thermofeed.plans import blocks
 
     assert_same(blocks.csv_scan_job(spark, data_dir), data_dir, readings.CLEAN_READINGS_SQL)
+
+
+STREAM_CASES = {
+    "stream_dedupe_readings": ("stream_dedupe_readings_job", "STREAM_DEDUPE_READINGS_SQL"),
+    "stream_hot_alerts": ("stream_hot_alerts_job", "STREAM_HOT_ALERTS_SQL"),
+    "stream_hourly_room_temps": ("stream_hourly_room_temps_job", "STREAM_HOURLY_ROOM_TEMPS_SQL"),
+    "stream_sensor_sessions": ("stream_sensor_sessions_job", "STREAM_SENSOR_SESSIONS_SQL"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_results_match_sql(spark, data_dir, name):
+    from thermofeed.streaming import readings as stream_readings
+
+    job, sql = STREAM_CASES[name]
+    assert_same(getattr(stream_readings, job)(spark, data_dir), data_dir, getattr(stream_readings, sql))
+
+
+def test_duplicate_documents_match_sql(spark, data_dir):
+    from thermofeed.plans import feeds
+
+    assert_same(feeds.duplicate_feed_documents_job(spark, data_dir), data_dir, feeds.DUPLICATE_FEED_DOCUMENTS_SQL)

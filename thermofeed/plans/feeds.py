@@ -371,3 +371,14 @@ def all_food_rows(feeds: DataFrame) -> DataFrame:
 
 def flatten_all_food_elements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_food_rows(read_table(spark, data_dir, "nutrition_feeds"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+DUPLICATE_FEED_DOCUMENTS_SQL = """
+SELECT 'pets' AS feed, min(doc_id) AS first_doc_id, count(*) AS copies, list(doc_id ORDER BY doc_id) AS doc_ids
+FROM pet_feeds GROUP BY body HAVING count(*) > 1
+UNION ALL
+SELECT 'nutrition', min(doc_id), count(*), list(doc_id ORDER BY doc_id)
+FROM nutrition_feeds GROUP BY body HAVING count(*) > 1
+"""

@@ -154,3 +154,38 @@ def stream_late_readings_watermark_job(spark: SparkSession, data_dir: str) -> Da
     """
     return _run_append(spark, "stream_late_readings_watermark",
                        hourly_room_stats(reading_stream(spark, data_dir), watermark=LATE_WATERMARK))
+
+
+# -- reference SQL for the final results (DuckDB, tables as views) ------------
+
+STREAM_DEDUPE_READINGS_SQL = "SELECT DISTINCT id, room_id, noted_date, temp, out_in FROM iot_readings"
+
+STREAM_HOT_ALERTS_SQL = """
+SELECT id, room_id, strptime(noted_date, '%d-%m-%Y %H:%M') AS noted_at, temp, out_in
+FROM iot_readings WHERE out_in = 'In' AND temp >= 40
+"""
+
+STREAM_HOURLY_ROOM_TEMPS_SQL = """
+WITH timed AS (
+  SELECT room_id, date_trunc('hour', strptime(noted_date, '%d-%m-%Y %H:%M')) AS window_start, temp
+  FROM iot_readings WHERE noted_date IS NOT NULL)
+SELECT room_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS readings,
+       min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp
+FROM timed GROUP BY room_id, window_start
+"""
+
+STREAM_SENSOR_SESSIONS_SQL = """
+WITH timed AS (
+  SELECT room_id, strptime(noted_date, '%d-%m-%Y %H:%M') AS t
+  FROM iot_readings WHERE noted_date IS NOT NULL AND room_id IS NOT NULL),
+marked AS (
+  SELECT room_id, t,
+         CASE WHEN lag(t) OVER (PARTITION BY room_id ORDER BY t) IS NULL
+                OR t - lag(t) OVER (PARTITION BY room_id ORDER BY t) >= INTERVAL 60 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM timed),
+numbered AS (
+  SELECT room_id, t, sum(starts) OVER (PARTITION BY room_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT room_id, min(t) AS session_start, max(t) + INTERVAL 60 MINUTE AS session_end, count(*) AS readings
+FROM numbered GROUP BY room_id, session
+"""
