@@ -56,5 +56,11 @@ def trim_to_bounds(df: DataFrame, column: str, bounds: DataFrame,
     The bounds enter as scalar subqueries, so no join or broadcast of the rows
     is needed and the filter stays inside the scan's code-generated stage.
     """
+    b = bounds_scalar(bounds, lower, upper)
     c = F.col(column)
-    return df.filter((c >= scalar(bounds, lower)) & (c <= scalar(bounds, upper)))
+    return df.filter((c >= b["lower"]) & (c <= b["upper"]))
+
+
+def bounds_scalar(bounds: DataFrame, lower: str = "lower", upper: str = "upper") -> Column:
+    """Both bounds as one scalar subquery returning a struct, so they are computed in one job."""
+    return bounds.select(F.struct(F.col(lower).alias("lower"), F.col(upper).alias("upper")).alias("b")).scalar()

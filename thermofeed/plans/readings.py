@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from thermofeed.functions.dates import normalize_noted_date, parse_day_first, to_day
 from thermofeed.operators.filters import filter_equals
 from thermofeed.operators.joins import checked_small
-from thermofeed.operators.quantiles import (TRIM_QUANTILES, approx_quantiles, exact_quantiles,
-                                            scalar, trim_to_bounds)
+from thermofeed.operators.quantiles import TRIM_QUANTILES, bounds_scalar, exact_quantiles, trim_to_bounds
 from thermofeed.operators.ranking import bottom_k, top_k, top_k_per_group
 from thermofeed.operators.sampling import bernoulli_sample
 from thermofeed.operators.sets import distinct_rows
@@ -131,8 +130,8 @@ def conflicting_reading_ids_job(spark: SparkSession, data_dir: str) -> DataFrame
 def indoor_temp_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim bounds with the number of indoor readings below, inside and above them."""
     indoor = indoor_rows(read_readings(spark, data_dir).select("temp", "out_in"))
-    bounds = trim_bounds(indoor)
-    lower, upper = scalar(bounds, "lower"), scalar(bounds, "upper")
+    b = bounds_scalar(trim_bounds(indoor))
+    lower, upper = b["lower"], b["upper"]
     t = F.col("temp")
     return indoor.agg(
         F.count(F.lit(1)).alias("indoor_rows"),
@@ -147,8 +146,8 @@ def indoor_temp_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_indoor_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indoor readings outside the trim bounds, marked ``below`` or ``above``."""
     indoor = indoor_rows(read_readings(spark, data_dir))
-    bounds = trim_bounds(indoor)
-    lower, upper = scalar(bounds, "lower"), scalar(bounds, "upper")
+    b = bounds_scalar(trim_bounds(indoor))
+    lower, upper = b["lower"], b["upper"]
     t = F.col("temp")
     side = F.when(t < lower, "below").when(t > upper, "above")
     out = indoor.withColumn("side", side).filter(F.col("side").isNotNull())
@@ -195,9 +194,10 @@ def daily_room_temp_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hottest_readings_per_day_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    parsed = normalize_noted_date(read_readings(spark, data_dir)) \
-        .filter(F.col("noted_date").isNotNull() & F.col("temp").isNotNull())
-    ranked = top_k_per_group(parsed, ["noted_date"], "temp", k, ["id", "room_id", "out_in"])
+    # A reading time is null after parsing exactly when its text is null, so
+    # the test runs on the raw column and reaches the scan.
+    dated = read_readings(spark, data_dir).filter(F.col("noted_date").isNotNull() & F.col("temp").isNotNull())
+    ranked = top_k_per_group(normalize_noted_date(dated), ["noted_date"], "temp", k, ["id", "room_id", "out_in"])
     return ranked.select("noted_date", "rank", "id", "room_id", "temp", "out_in")
 
 
@@ -208,9 +208,9 @@ def coldest_readings_per_room_job(spark: SparkSession, data_dir: str, k: int = T
 
 
 def indoor_outdoor_daily_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = normalize_noted_date(read_readings(spark, data_dir).select("noted_date", "temp", "out_in"))
-    sided = parsed.filter(F.col("noted_date").isNotNull() & F.col("temp").isNotNull()
-                          & F.col("out_in").isin(INDOOR, OUTDOOR))
+    raw = read_readings(spark, data_dir).select("noted_date", "temp", "out_in")
+    sided = normalize_noted_date(raw.filter(F.col("noted_date").isNotNull() & F.col("temp").isNotNull()
+                                            & F.col("out_in").isin(INDOOR, OUTDOOR)))
     daily = sided.groupBy("noted_date").agg(
         F.avg(F.when(F.col("out_in") == INDOOR, F.col("temp"))).alias("indoor_avg"),
         F.avg(F.when(F.col("out_in") == OUTDOOR, F.col("temp"))).alias("outdoor_avg"))
@@ -247,8 +247,8 @@ def approx_room_temp_quantiles_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_ids_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = normalize_noted_date(read_readings(spark, data_dir).select("id", "noted_date")) \
-        .filter(F.col("noted_date").isNotNull())
+    parsed = normalize_noted_date(read_readings(spark, data_dir).select("id", "noted_date")
+                                  .filter(F.col("noted_date").isNotNull()))
     return parsed.groupBy("noted_date").agg(
         F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_ids"))
 
