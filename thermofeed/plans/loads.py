@@ -51,27 +51,33 @@ def load_full_history(clean: DataFrame, history: VersionedTable) -> int:
     return history.replace(clean.select(*READING_COLUMNS), note="full load")
 
 
-def rows_to_add(clean: DataFrame, target: VersionedTable, load_date) -> DataFrame:
+def rows_to_add(clean: DataFrame, target: VersionedTable, load_date, until=None) -> DataFrame:
     """Distinct clean rows since the cutoff that the target does not hold yet.
 
     Rows with equal columns have equal dates, so only target partitions on or
-    after the cutoff are compared; the rest are pruned from the scan.
+    after the cutoff are compared; the rest are pruned from the scan. With
+    ``until`` only dates before it are considered (the caller knows the
+    target already holds every clean row from there on).
     """
     cutoff = as_date(load_date)
-    new = increment_candidates(clean.select(*READING_COLUMNS), cutoff)
-    stored = target.read().filter(F.col("noted_date") >= F.lit(cutoff))
+    in_range = F.col("noted_date") >= F.lit(cutoff)
+    if until is not None:
+        in_range = in_range & (F.col("noted_date") < F.lit(as_date(until)))
+    new = clean.select(*READING_COLUMNS).filter(in_range)
+    stored = target.read().filter(in_range)
     return rows_not_in(new, stored, READING_COLUMNS)
 
 
 def load_incremental(clean: DataFrame, target: VersionedTable, load_date=None,
-                     today: dt.date | None = None) -> int:
+                     today: dt.date | None = None, until=None) -> int:
     """Append the new rows since ``load_date`` (default: the day before ``today``).
 
     Returns the number of rows added. A missing target counts as empty and is
-    created even when nothing is added.
+    created even when nothing is added. ``until`` is for callers that know
+    the target already holds every clean row dated from it on.
     """
     cutoff = as_date(load_date) if load_date is not None else default_load_date(today)
-    add = rows_to_add(clean, target, cutoff)
+    add = rows_to_add(clean, target, cutoff, until)
     # Count and write read the same file listing of the target, taken when
     # ``add`` was built, so both see the state before this load.
     n = add.count()
@@ -218,17 +224,27 @@ def replay_load_requests(spark: SparkSession, clean: DataFrame, target: Versione
     The requests form a small control table (one row per scheduled run); each
     accepted request is one distributed load writing the target. Rejected
     requests change nothing.
+
+    ``clean`` is the same for every run, so after a load with cutoff c the
+    target holds every clean row dated c or later. A later run therefore only
+    compares the dates between its own cutoff and the earliest cutoff loaded
+    so far, and a run whose cutoff is not earlier adds nothing.
     """
     plan = resolve_load_dates(requests).orderBy("run_id").collect()
     rows = target.read().count()
+    reach = None
     report = []
     for r in plan:
-        if r["cutoff"] is None:
+        cutoff = r["cutoff"]
+        if cutoff is None:
             report.append((r["run_id"], None, "rejected", 0, rows))
             continue
-        added = load_incremental(clean, target, r["cutoff"])
+        added = 0
+        if reach is None or cutoff < reach:
+            added = load_incremental(clean, target, cutoff, until=reach)
+            reach = cutoff
         rows += added
-        report.append((r["run_id"], r["cutoff"], "loaded", added, rows))
+        report.append((r["run_id"], cutoff, "loaded", added, rows))
     return spark.createDataFrame(report, REPLAY_SCHEMA)
 
 

@@ -12,7 +12,8 @@ readers and an interrupted rewrite leaves the previous version in place.
 Incremental loads append into the current version; an append that stops part
 way is repaired by running it again (the loads only add rows not yet stored).
 Nothing is ever deleted: superseded versions stay until a retention job
-removes them.
+removes them. Each target has one writer at a time; a ``VersionedTable``
+object remembers the version it last read or published.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self._version: int | None = None
 
     @property
     def commit_log(self) -> str:
@@ -47,6 +49,11 @@ class VersionedTable:
 
     def current_version(self) -> int | None:
         """Highest published version, or None for a table never written."""
+        if self._version is None:
+            self._version = self._published_version()
+        return self._version
+
+    def _published_version(self) -> int | None:
         try:
             row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log) \
                 .agg(F.max("version").alias("v")).first()
@@ -87,6 +94,7 @@ class VersionedTable:
         # so it is simply written over.
         self._write(df, self.version_path(version), "overwrite")
         self._commit(version, note)
+        self._version = version
         return version
 
     def append(self, df: DataFrame, note: str = "append") -> int:
