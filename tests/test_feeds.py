@@ -131,3 +131,9 @@ def test_nutrition_edge_cases(spark):
     typed = feeds.typed_food_rows(feeds.food_rows(feeds.parse_nutrition_documents(docs))).orderBy("food_index")
     t = typed.first()
     assert (t.name, t.serving_value, t.serving_units, t.total_fat) == ("Rice, plain", 1.5, "cup", 7.0)
+
+
+def test_surrounding_white_space_of_any_kind_is_allowed(spark):
+    docs = _feed(spark, ['\n{"pets": [{"name": "A"}]}\r\n\t', '<m><food><name>x</name></food></m>\n\n'])
+    assert [r.valid for r in feeds.parse_pet_documents(docs.filter("doc_id = 1")).collect()] == [True]
+    assert [r.valid for r in feeds.parse_nutrition_documents(docs.filter("doc_id = 2")).collect()] == [True]

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from thermofeed.plans import loads, readings
 from thermofeed.schemas import CLEAN_READINGS, RAW_READINGS

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermofeed.functions.text import strip_space
 from thermofeed.operators.joins import materialize
 from thermofeed.session import work_dir
 from thermofeed.sources.documents import (CORRUPT, json_object_shape, json_parse, xml_parse,
@@ -179,7 +180,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
 def decimal_or_null(c: Column) -> Column:
-    t = F.trim(c)
+    t = strip_space(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -190,7 +191,7 @@ def typed_food_rows(foods: DataFrame) -> DataFrame:
         if c in NUMERIC_NUTRITION_COLUMNS:
             cols.append(decimal_or_null(F.col(c)).alias(c))
         else:
-            cols.append(F.trim(F.col(c)).alias(c))
+            cols.append(strip_space(F.col(c)).alias(c))
     return foods.select("doc_id", "food_index", *cols)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermofeed.functions.text import rstrip_space, strip_space
+
 CORRUPT = "_corrupt_record"
 
 # Strict JSON: double quotes only, no NaN / Infinity, no comments or unquoted names.
@@ -51,7 +53,7 @@ def json_parse(body: Column, schema: T.StructType) -> Column:
 
 def json_object_shape(body: Column) -> Column:
     """True when the text is a single JSON object, with nothing after it."""
-    t = F.trim(body)
+    t = strip_space(body)
     return t.startswith("{") & t.endswith("}")
 
 
@@ -67,7 +69,7 @@ XML_ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*<([
 def xml_single_root(body: Column) -> Column:
     """True when nothing but white space or comments follows the root element."""
     root = F.regexp_extract(body, XML_ROOT_PATTERN, 1)
-    tail = F.regexp_replace(F.rtrim(body), r"(\s*<!--(?:[^-]|-[^-])*-->)+$", "")
+    tail = F.regexp_replace(rstrip_space(body), r"(\s*<!--(?:[^-]|-[^-])*-->)+$", "")
     tail = F.regexp_replace(tail, r"\s+>$", ">")
     closes_root = tail.endswith(F.concat(F.lit("</"), root, F.lit(">")))
     only_root = tail.endswith("/>") & ~tail.contains("</")
