@@ -18,8 +18,6 @@ object remembers the version it last read or published.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,9 +80,9 @@ class VersionedTable:
         writer.parquet(path)
 
     def _commit(self, version: int, note: str) -> None:
-        row = [(version, dt.datetime.now(), note)]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.commit_log)
+        row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
+                                         F.current_timestamp().alias("committed_at"), F.lit(note).alias("note"))
+        row.write.mode("append").parquet(self.commit_log)
 
     def replace(self, df: DataFrame, note: str = "replace") -> int:
         """Publish ``df`` as a new version; readers switch only once it is complete."""
