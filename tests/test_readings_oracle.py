@@ -101,3 +101,14 @@ def test_duplicate_documents_match_sql(spark, data_dir):
     from thermofeed.plans import feeds
 
     assert_same(feeds.duplicate_feed_documents_job(spark, data_dir), data_dir, feeds.DUPLICATE_FEED_DOCUMENTS_SQL)
+
+
+@pytest.mark.parametrize("name", ["room_hourly_profile", "reading_gap_report"])
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_coverage_jobs_match_sql(spark, request, which, name):
+    from thermofeed.plans import coverage
+
+    d = request.getfixturevalue(which)
+    job = getattr(coverage, f"{name}_job")
+    sql = getattr(coverage, f"{name.upper()}_SQL")
+    assert_same(job(spark, d), d, sql)
