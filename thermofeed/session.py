@@ -45,11 +45,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     own; on a cluster the setting is required, since a machine-local folder is
     not visible to every executor.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rsplit("/", 1)[0] if _is_spark_subdir(current) else current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return configured
