@@ -117,3 +117,19 @@ def test_incremental_load_prunes_target_partitions(spark, data_dir):
     target = loads.seeded_increment(spark, data_dir, out)
     plan = _plan(loads.rows_to_add(clean, target, loads.EXAMPLE_LOAD_DATE))
     assert "PartitionFilters: [isnotnull(noted_date" in plan
+
+
+def test_etl_side_tables_equal_the_standalone_jobs(spark, data_dir):
+    from collections import Counter
+
+    out = tempfile.mkdtemp(prefix="etl-")
+    loads.readings_etl(spark, data_dir, out)
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert rows(spark.read.parquet(f"{out}/clean")) == rows(readings.clean_readings_job(spark, data_dir))
+    assert rows(spark.read.parquet(f"{out}/hottest")) == rows(readings.hottest_readings_job(spark, data_dir))
+    assert rows(spark.read.parquet(f"{out}/coldest")) == rows(readings.coldest_readings_job(spark, data_dir))
+    assert rows(loads.history_table(spark, f"{out}/history").read()) == rows(
+        loads.load_full_history_job(spark, data_dir))

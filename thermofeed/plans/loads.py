@@ -97,9 +97,12 @@ def import_stored_increment(store: DataFrame, target: VersionedTable, repair: bo
     return target.replace(distinct_rows(rows) if repair else rows, note="import stored increment")
 
 
-def clean_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run the transform once (validated, written) and read its clean table back."""
-    paths = run_transform(spark, read_readings(spark, data_dir), out_dir)
+def clean_table(spark: SparkSession, data_dir: str, out_dir: str, rankings: bool = False) -> DataFrame:
+    """Run the transform once (validated, written) and read its clean table back.
+
+    With ``rankings`` the hottest and coldest tables are written beside it.
+    """
+    paths = run_transform(spark, read_readings(spark, data_dir), out_dir, rankings)
     return spark.read.schema(CLEAN_READINGS).parquet(paths["clean"])
 
 
@@ -134,14 +137,22 @@ def load_incremental_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_L
     return target.read()
 
 
-def readings_etl_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_LOAD_DATE) -> DataFrame:
-    """Transform once, then the full load and the incremental load from that clean table."""
-    out = work_dir(spark, "readings_etl")
-    clean = clean_table(spark, data_dir, out)
+def readings_etl(spark: SparkSession, data_dir: str, out: str, load_date=EXAMPLE_LOAD_DATE) -> VersionedTable:
+    """Transform once, then the full load and the incremental load from that clean table.
+
+    Writes ``clean``, ``hottest``, ``coldest``, ``history`` and ``increment``
+    under ``out``; a bad reading time fails the run before anything is
+    written. Returns the incremental target.
+    """
+    clean = clean_table(spark, data_dir, out, rankings=True)
     load_full_history(clean, history_table(spark, f"{out}/history"))
     target = seeded_increment(spark, data_dir, out)
     load_incremental(clean, target, load_date)
-    return target.read()
+    return target
+
+
+def readings_etl_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_LOAD_DATE) -> DataFrame:
+    return readings_etl(spark, data_dir, work_dir(spark, "readings_etl"), load_date).read()
 
 
 def repair_increment_store_job(spark: SparkSession, data_dir: str) -> DataFrame:

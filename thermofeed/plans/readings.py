@@ -71,19 +71,21 @@ def validate_reading_dates(raw: DataFrame, column: str = "noted_date") -> int:
     return raw.select(F.count(parse_day_first(column, column)).alias("n")).first()["n"]
 
 
-def write_transform(t: ReadingsTransform, out_dir: str) -> dict[str, str]:
-    """Write the clean, hottest and coldest tables as Parquet under ``out_dir``."""
-    paths = {"clean": f"{out_dir}/clean", "hottest": f"{out_dir}/hottest", "coldest": f"{out_dir}/coldest"}
+def write_transform(t: ReadingsTransform, out_dir: str, rankings: bool = True) -> dict[str, str]:
+    """Write the clean table, and with ``rankings`` the hottest and coldest, as Parquet under ``out_dir``."""
+    paths = {"clean": f"{out_dir}/clean"}
     t.clean.write.mode("overwrite").parquet(paths["clean"])
-    ranked_columns(t.hottest).write.mode("overwrite").parquet(paths["hottest"])
-    ranked_columns(t.coldest).write.mode("overwrite").parquet(paths["coldest"])
+    if rankings:
+        paths.update(hottest=f"{out_dir}/hottest", coldest=f"{out_dir}/coldest")
+        ranked_columns(t.hottest).write.mode("overwrite").parquet(paths["hottest"])
+        ranked_columns(t.coldest).write.mode("overwrite").parquet(paths["coldest"])
     return paths
 
 
-def run_transform(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Validate dates, then write clean, hottest and coldest; returns their paths."""
+def run_transform(spark: SparkSession, raw: DataFrame, out_dir: str, rankings: bool = True) -> dict[str, str]:
+    """Validate dates, then write clean (and hottest and coldest); returns their paths."""
     validate_reading_dates(raw)
-    return write_transform(transform_readings(raw), out_dir)
+    return write_transform(transform_readings(raw), out_dir, rankings)
 
 
 # -- jobs ------------------------------------------------------------------
