@@ -137,3 +137,75 @@ def test_surrounding_white_space_of_any_kind_is_allowed(spark):
     docs = _feed(spark, ['\n{"pets": [{"name": "A"}]}\r\n\t', '<m><food><name>x</name></food></m>\n\n'])
     assert [r.valid for r in feeds.parse_pet_documents(docs.filter("doc_id = 1")).collect()] == [True]
     assert [r.valid for r in feeds.parse_nutrition_documents(docs.filter("doc_id = 2")).collect()] == [True]
+
+
+def _strip_decimal(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip()
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", t) else None
+
+
+def test_feed_aggregates_match_brute_force(spark, data_dir):
+    pets = _pets_brute(_bodies(data_dir, "pet_feeds"))
+    species = {}
+    for _, _, _, sp, year, _, _ in pets:
+        n, lo, hi = species.get(sp, (0, None, None))
+        if year is not None:
+            lo = year if lo is None else min(lo, year)
+            hi = year if hi is None else max(hi, year)
+        species[sp] = (n + 1, lo, hi)
+    got = {r.species: (r.pets, r.min_birth_year, r.max_birth_year)
+           for r in feeds.species_birth_years_job(spark, data_dir).collect()}
+    assert got == species
+
+    foods = Counter()
+    for doc_id, body in _bodies(data_dir, "pet_feeds"):
+        if not any(p[0] == doc_id for p in pets):
+            continue
+        for p in json.loads(body).get("pets") or []:
+            if p is not None:
+                foods.update(f if isinstance(f, str) else json.dumps(f) for f in (p.get("favFoods") or [])
+                             if f is not None)
+    assert {r.food: r.pets for r in feeds.favourite_food_counts_job(spark, data_dir).collect()} == dict(foods)
+
+    rows = _foods_brute(_bodies(data_dir, "nutrition_feeds"))
+    typed = {(r.doc_id, r.food_index): r for r in feeds.typed_nutrition_facts_job(spark, data_dir).collect()}
+    assert len(typed) == len(rows)
+    for row in rows:
+        t = typed[(row[0], row[1])]
+        assert t.name == (row[2].strip() if row[2] is not None else None)
+        assert t.sodium == _strip_decimal(row[11]) and t.calories_total == _strip_decimal(row[6])
+    by_mfr = {}
+    for row in rows:
+        key = row[3].strip() if row[3] is not None else None
+        n, cals, sodium = by_mfr.get(key, (0, [], None))
+        c, so = _strip_decimal(row[6]), _strip_decimal(row[11])
+        by_mfr[key] = (n + 1, cals + ([c] if c is not None else []),
+                       so if sodium is None else (sodium if so is None else max(sodium, so)))
+    got = {r.mfr: r for r in feeds.manufacturer_nutrition_summary_job(spark, data_dir).collect()}
+    assert set(got) == set(by_mfr)
+    for k, (n, cals, sodium) in by_mfr.items():
+        assert got[k].foods == n and got[k].max_sodium == sodium
+        assert (got[k].avg_calories is None) == (not cals)
+        if cals:
+            assert abs(got[k].avg_calories - sum(cals) / len(cals)) < 1e-9
+
+
+def test_linearize_report_counts_rows_per_document(spark, data_dir):
+    report = {(r.feed, r.doc_id): (r.status, r.rows_out) for r in feeds.linearize_feeds_job(spark, data_dir).collect()}
+    pets = Counter(p[0] for p in _pets_brute(_bodies(data_dir, "pet_feeds")))
+    foods = Counter(f[0] for f in _foods_brute(_bodies(data_dir, "nutrition_feeds")))
+    for doc_id, body in _bodies(data_dir, "pet_feeds"):
+        status, n = report[("pets", doc_id)]
+        assert n == pets.get(doc_id, 0)
+    for doc_id, body in _bodies(data_dir, "nutrition_feeds"):
+        status, n = report[("nutrition", doc_id)]
+        try:
+            ET.fromstring(body)
+            assert status == "parsed"
+        except ET.ParseError:
+            assert status == "quarantined" and n == 0
+        assert n == foods.get(doc_id, 0)
