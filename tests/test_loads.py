@@ -63,9 +63,9 @@ def test_replace_is_atomic_and_keeps_schema_when_empty(spark):
     loads.load_full_history(_clean(spark, []), history)
     assert history.read().count() == 0 and history.read().schema == CLEAN_READINGS
     # A replace that never published leaves the last published version readable.
-    VersionedTable(spark, root, CLEAN_READINGS, partition_by=None)._write(
-        _clean(spark, [("x", "R", D(2024, 1, 1), 1, "In")]), f"{root}/version=3", "overwrite")
-    assert history.read().count() == 0
+    table = VersionedTable(spark, root, CLEAN_READINGS, partition_by=None)
+    table._write(_clean(spark, [("x", "R", D(2024, 1, 1), 1, "In")]), table.new_version_path(3), "errorifexists")
+    assert table.read().count() == 0 and table.current_version() == 2
 
 
 def test_bad_date_fails_before_any_write(spark):

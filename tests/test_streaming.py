@@ -108,7 +108,7 @@ def test_export_stream_loads_each_file_once(spark, odd_dir):
     sfeeds.stream_ingest_exports(spark, src, out)
     pq.write_table(t.slice(half), f"{src}/part-1.parquet")
     sfeeds.stream_ingest_exports(spark, src, out)
-    got = sfeeds.read_batches(spark, f"{out}/rows", sfeeds.EXPORT_ROWS)
+    got = sfeeds.read_batches(spark, f"{out}/batches", "rows", sfeeds.EXPORT_ROWS)
     want = export_rows(parse_export_files(spark.read.parquet(src)))
     assert _rows(got) == _rows(want)
 
@@ -123,5 +123,17 @@ def test_pet_stream_flattens_each_document_once(spark, odd_dir):
     sfeeds.stream_flatten_pet_feeds(spark, src, out)
     pq.write_table(t.slice(half), f"{src}/part-1.parquet")
     sfeeds.stream_flatten_pet_feeds(spark, src, out)
-    got = sfeeds.read_batches(spark, f"{out}/pets", sfeeds.PET_ROWS)
+    got = sfeeds.read_batches(spark, f"{out}/batches", "pets", sfeeds.PET_ROWS)
     assert _rows(got) == _rows(pet_rows(parse_pet_documents(spark.read.parquet(src))))
+
+
+def test_a_replayed_batch_is_read_once(spark):
+    from thermofeed.streaming.common import read_batches, write_batch
+
+    root = tempfile.mkdtemp(prefix="batches-")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch({"out": rows}, root, 0)
+    write_batch({"out": rows}, root, 0)  # the same batch run again after a failure
+    write_batch({"out": rows.limit(1)}, root, 1)
+    got = read_batches(spark, root, "out", rows.schema)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (1, "a"), (2, "b")]

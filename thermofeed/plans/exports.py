@@ -29,11 +29,11 @@ def ingest_exports(files: DataFrame, out_dir: str) -> dict[str, str]:
     parsed = materialize(parse_export_files(files))
     paths = {"rows": f"{out_dir}/export_rows", "quarantine": f"{out_dir}/quarantine_exports",
              "report": f"{out_dir}/export_report"}
-    export_rows(parsed).write.mode("overwrite").parquet(paths["rows"])
+    export_rows(parsed).write.mode("errorifexists").parquet(paths["rows"])
     parsed.filter(F.col("reject_code") != 0) \
         .select("export_id", "file_name", "exported_at", reject_reason(F.col("reject_code")).alias("reason"), "body") \
-        .write.mode("overwrite").parquet(paths["quarantine"])
-    export_report(parsed).write.mode("overwrite").parquet(paths["report"])
+        .write.mode("errorifexists").parquet(paths["quarantine"])
+    export_report(parsed).write.mode("errorifexists").parquet(paths["report"])
     return paths
 
 

@@ -200,16 +200,16 @@ def typed_food_rows(foods: DataFrame) -> DataFrame:
 def flatten_pet_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
     parsed = parse_pet_documents(feeds)
     paths = {"pets": f"{out_dir}/pets", "quarantine": f"{out_dir}/quarantine_pets"}
-    pet_rows(parsed).write.mode("overwrite").parquet(paths["pets"])
-    quarantine(parsed, "pets").write.mode("overwrite").parquet(paths["quarantine"])
+    pet_rows(parsed).write.mode("errorifexists").parquet(paths["pets"])
+    quarantine(parsed, "pets").write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 
 
 def flatten_nutrition_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
     parsed = parse_nutrition_documents(feeds)
     paths = {"foods": f"{out_dir}/foods", "quarantine": f"{out_dir}/quarantine_nutrition"}
-    food_rows(parsed).write.mode("overwrite").parquet(paths["foods"])
-    quarantine(parsed, "nutrition").write.mode("overwrite").parquet(paths["quarantine"])
+    food_rows(parsed).write.mode("errorifexists").parquet(paths["foods"])
+    quarantine(parsed, "nutrition").write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 
 
@@ -231,17 +231,17 @@ def linearize_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each document is parsed once; the four outputs read that one result.
     pets = materialize(parse_pet_documents(read_table(spark, data_dir, "pet_feeds")))
     foods = materialize(parse_nutrition_documents(read_table(spark, data_dir, "nutrition_feeds")))
-    pet_rows(pets).write.mode("overwrite").parquet(f"{out}/pets")
-    food_rows(foods).write.mode("overwrite").parquet(f"{out}/foods")
+    pet_rows(pets).write.mode("errorifexists").parquet(f"{out}/pets")
+    food_rows(foods).write.mode("errorifexists").parquet(f"{out}/foods")
     quarantine(pets, "pets").unionByName(quarantine(foods, "nutrition")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
 
     def report(parsed: DataFrame, feed: str, rows_out: Column) -> DataFrame:
         status = F.when(F.col("valid"), "parsed").otherwise("quarantined")
         return parsed.select(F.lit(feed).alias("feed"), "doc_id", status.alias("status"), rows_out.alias("rows_out"))
 
     report(pets, "pets", pet_rows_out(pets)).unionByName(report(foods, "nutrition", food_rows_out(foods))) \
-        .write.mode("overwrite").parquet(f"{out}/report")
+        .write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

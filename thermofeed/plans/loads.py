@@ -266,8 +266,8 @@ def replay_load_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = replay_load_requests(spark, clean, target, read_table(spark, data_dir, "load_requests"))
     rejected = resolve_load_dates(read_table(spark, data_dir, "load_requests")).filter(~F.col("valid")) \
         .join(read_table(spark, data_dir, "load_requests").select("run_id", "load_date"), "run_id")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected_requests")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected_requests")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

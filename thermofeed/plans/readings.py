@@ -74,11 +74,11 @@ def validate_reading_dates(raw: DataFrame, column: str = "noted_date") -> int:
 def write_transform(t: ReadingsTransform, out_dir: str, rankings: bool = True) -> dict[str, str]:
     """Write the clean table, and with ``rankings`` the hottest and coldest, as Parquet under ``out_dir``."""
     paths = {"clean": f"{out_dir}/clean"}
-    t.clean.write.mode("overwrite").parquet(paths["clean"])
+    t.clean.write.mode("errorifexists").parquet(paths["clean"])
     if rankings:
         paths.update(hottest=f"{out_dir}/hottest", coldest=f"{out_dir}/coldest")
-        ranked_columns(t.hottest).write.mode("overwrite").parquet(paths["hottest"])
-        ranked_columns(t.coldest).write.mode("overwrite").parquet(paths["coldest"])
+        ranked_columns(t.hottest).write.mode("errorifexists").parquet(paths["hottest"])
+        ranked_columns(t.coldest).write.mode("errorifexists").parquet(paths["coldest"])
     return paths
 
 

@@ -35,8 +35,8 @@ CSV_READ_OPTIONS = {
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with ``df`` as CSV part files, each with a header."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV part files, each with a header, into the new folder ``path``."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -87,4 +87,4 @@ def write_csv_text(lines: DataFrame, path: str) -> None:
     The header row comes first in the union, so it lands in the first part
     file and the part files concatenated in name order form one CSV file.
     """
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("errorifexists").text(path)

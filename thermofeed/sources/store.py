@@ -2,13 +2,15 @@
 
 A target lives under one root folder as numbered versions::
 
-    <root>/version=1/noted_date=2018-11-01/part-....parquet
-    <root>/version=2/...
+    <root>/version=1-<attempt>/noted_date=2018-11-01/part-....parquet
+    <root>/version=2-<attempt>/...
     <root>/_commits/part-....parquet     (one row per published version)
 
-A version becomes visible only after its data is completely written and a row
-naming it is appended to the commit log, so replacing a table is atomic for
-readers and an interrupted rewrite leaves the previous version in place.
+Each write of a version goes to a folder of its own, and the version becomes
+visible only after its data is completely written and a row naming that
+folder is appended to the commit log. Replacing a table is therefore atomic
+for readers, an interrupted rewrite leaves the previous version in place, and
+no existing file is ever removed or overwritten.
 Incremental loads append into the current version; an append that stops part
 way is repaired by running it again (the loads only add rows not yet stored).
 Nothing is ever deleted: superseded versions stay until a retention job
@@ -18,12 +20,15 @@ object remembers the version it last read or published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("note", T.StringType()),
 ])
@@ -36,37 +41,43 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self._version: int | None = None
+        self._version: tuple[int, str] | None = None
 
     @property
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def new_version_path(self, version: int) -> str:
+        return f"{self.root}/version={version}-{uuid.uuid4().hex}"
 
     def current_version(self) -> int | None:
         """Highest published version, or None for a table never written."""
+        current = self._current()
+        return None if current is None else current[0]
+
+    def _current(self) -> tuple[int, str] | None:
         if self._version is None:
-            self._version = self._published_version()
+            self._version = self._published()
         return self._version
 
-    def _published_version(self) -> int | None:
+    def _published(self) -> tuple[int, str] | None:
         try:
             row = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log) \
-                .agg(F.max("version").alias("v")).first()
+                .agg(F.max_by(F.struct("version", "path"), "version").alias("v")).first()
         except Exception as exc:  # a missing log means a table never written
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
-        return None if row is None or row["v"] is None else int(row["v"])
+        if row is None or row["v"] is None:
+            return None
+        return int(row["v"]["version"]), row["v"]["path"]
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The published rows; an empty frame with the schema when nothing is published."""
-        version = self.current_version() if version is None else version
-        if version is None:
+        current = self._current()
+        if current is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        df = self.spark.read.schema(self.schema).parquet(current[1])
         return df.select(*self.schema.fieldNames())
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
@@ -79,26 +90,29 @@ class VersionedTable:
             writer = df.write.mode(mode).partitionBy(self.partition_by)
         writer.parquet(path)
 
-    def _commit(self, version: int, note: str) -> None:
-        row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
+    def _commit(self, version: int, path: str, note: str) -> None:
+        row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
                                          F.current_timestamp().alias("committed_at"), F.lit(note).alias("note"))
         row.write.mode("append").parquet(self.commit_log)
 
     def replace(self, df: DataFrame, note: str = "replace") -> int:
-        """Publish ``df`` as a new version; readers switch only once it is complete."""
+        """Publish ``df`` as a new version; readers switch only once it is complete.
+
+        The rows go to a new folder; a folder left by an interrupted replace is
+        never published and never read.
+        """
         current = self.current_version()
         version = 1 if current is None else current + 1
-        # A version folder left by an interrupted replace is never published,
-        # so it is simply written over.
-        self._write(df, self.version_path(version), "overwrite")
-        self._commit(version, note)
-        self._version = version
+        path = self.new_version_path(version)
+        self._write(df, path, "errorifexists")
+        self._commit(version, path, note)
+        self._version = (version, path)
         return version
 
     def append(self, df: DataFrame, note: str = "append") -> int:
         """Add rows to the current version, creating the first version if needed."""
-        current = self.current_version()
+        current = self._current()
         if current is None:
             return self.replace(df, note)
-        self._write(df, self.version_path(current), "append")
-        return current
+        self._write(df, current[1], "append")
+        return current[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,34 +53,52 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
     return query
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+BATCH_LOG_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Replace the output of one batch, so a replayed batch leaves no duplicate."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+def write_batch(outputs: dict[str, DataFrame], root: str, batch_id: int) -> None:
+    """Write one micro-batch's outputs to a new folder, then record it in the batch log.
+
+    A batch that is run again after a failure writes a folder of its own;
+    readers take one recorded folder per batch id, so the batch counts once
+    and no earlier file is touched.
+    """
+    spark = next(iter(outputs.values())).sparkSession
+    path = f"{root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(path).alias("path"),
+                          F.current_timestamp().alias("committed_at")) \
+        .write.mode("append").parquet(f"{root.rstrip('/')}/_batches")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Everything the batches under ``root`` wrote, without the batch column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """One recorded folder per batch id, in batch order (one small row per batch)."""
     try:
-        return spark.read.schema(full).parquet(root).drop("batch")
-    except Exception as exc:  # no batch has written yet
+        log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_batches")
+        rows = log.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id").collect()
+    except Exception as exc:  # no batch has been recorded yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return []
         raise
+    return [(int(r["batch_id"]), r["path"]) for r in rows]
 
 
-def read_latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The output of the newest batch (for complete-mode results rewritten every batch)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = df.agg(F.max("batch")).scalar()
-    return df.filter(F.col("batch") == latest).drop("batch")
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Output ``name`` of every recorded batch."""
+    paths = [f"{path}/{name}" for _, path in committed_batches(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_latest_batch(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Output ``name`` of the newest batch (for complete results rewritten every batch)."""
+    batches = committed_batches(spark, root)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{batches[-1][1]}/{name}")

@@ -1,9 +1,9 @@
 """Streaming ingestion of export files and pet documents as they land.
 
 Each micro-batch is validated and flattened exactly like the batch jobs;
-accepted rows and quarantined inputs are written to folders named after the
-batch id, so a batch replayed after a restart replaces its own output and no
-file or document is loaded twice.
+accepted rows and quarantined inputs of a batch are written together to a
+new folder that is then recorded in a batch log, so a batch replayed after a
+restart is read once and no file or document is loaded twice.
 """
 
 from __future__ import annotations
@@ -40,21 +40,20 @@ PET_ROWS = T.StructType([
 
 def ingest_export_batch(out: str):
     def handle(files: DataFrame, batch_id: int) -> None:
-        parsed = files.withColumn("_batch", F.lit(batch_id))
-        parsed = parse_export_files(parsed)
-        write_batch(export_rows(parsed), f"{out}/rows", batch_id)
+        parsed = parse_export_files(files)
         rejected = parsed.filter(F.col("reject_code") != 0).select(
             "export_id", "file_name", reject_reason(F.col("reject_code")).alias("reason"), "body")
-        write_batch(rejected, f"{out}/quarantine", batch_id)
-        write_batch(files.select("export_id", "file_name"), f"{out}/processed", batch_id)
+        write_batch({"rows": export_rows(parsed), "quarantine": rejected,
+                     "processed": files.select("export_id", "file_name")}, f"{out}/batches", batch_id)
     return handle
 
 
 def flatten_pet_batch(out: str):
     def handle(docs: DataFrame, batch_id: int) -> None:
         parsed = parse_pet_documents(docs)
-        write_batch(pet_rows(parsed), f"{out}/pets", batch_id)
-        write_batch(invalid_documents(parsed, ["doc_id", "source_url", "body"]), f"{out}/quarantine", batch_id)
+        write_batch({"pets": pet_rows(parsed),
+                     "quarantine": invalid_documents(parsed, ["doc_id", "source_url", "body"])},
+                    f"{out}/batches", batch_id)
     return handle
 
 
@@ -71,10 +70,10 @@ def stream_flatten_pet_feeds(spark: SparkSession, source: str, out: str, max_fil
 def stream_ingest_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_ingest_exports")
     stream_ingest_exports(spark, table_stream_path(data_dir, "iot_exports"), out)
-    return read_batches(spark, f"{out}/rows", EXPORT_ROWS)
+    return read_batches(spark, f"{out}/batches", "rows", EXPORT_ROWS)
 
 
 def stream_flatten_pet_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_flatten_pet_feeds")
     stream_flatten_pet_feeds(spark, table_stream_path(data_dir, "pet_feeds"), out)
-    return read_batches(spark, f"{out}/pets", PET_ROWS)
+    return read_batches(spark, f"{out}/batches", "pets", PET_ROWS)

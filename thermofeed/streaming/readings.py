@@ -97,8 +97,9 @@ def append_to_folder(spark: SparkSession, stream: DataFrame, out: str) -> DataFr
 def complete_to_folder(spark: SparkSession, stream: DataFrame, out: str, schema: T.StructType) -> DataFrame:
     """Run a complete-mode aggregate, publishing it whole each batch; the newest batch is the result."""
     root = f"{out}/result"
-    run_batches(stream, lambda df, batch_id: write_batch(df, root, batch_id), f"{out}/checkpoint", mode="complete")
-    return read_latest_batch(spark, root, schema)
+    run_batches(stream, lambda df, batch_id: write_batch({"result": df}, root, batch_id), f"{out}/checkpoint",
+                mode="complete")
+    return read_latest_batch(spark, root, "result", schema)
 
 
 def _run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
