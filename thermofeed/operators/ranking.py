@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def sort_keys(column: str, descending: bool, tie_break: list[str]) -> list[Column]:
+    """Order by ``column`` (nulls last), then the tie-break columns ascending."""
     first = F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
     return [first] + [F.asc_nulls_last(c) for c in tie_break]
 

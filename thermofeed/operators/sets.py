@@ -26,4 +26,5 @@ def rows_not_in(df: DataFrame, other: DataFrame, columns: list[str] | None = Non
 
 
 def with_source(df: DataFrame, name: str, column: str = "source") -> DataFrame:
+    """Tag every row with the name of its source."""
     return df.withColumn(column, F.lit(name))

@@ -96,6 +96,7 @@ def filter_between_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_since_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings dated on or after the example cutoff."""
     clean = transform_readings(read_readings(spark, data_dir)).clean
     return increment_candidates(clean, EXAMPLE_LOAD_DATE).select(*READING_COLUMNS)
 
@@ -108,6 +109,7 @@ def union_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with the day-first reading time reduced to its date."""
     raw = read_readings(spark, data_dir)
     return raw.withColumn("noted_date", to_day(parse_day_first("noted_date")))
 

@@ -25,6 +25,7 @@ GAP_MINUTES = 60
 
 
 def room_hourly_profile(raw: DataFrame) -> DataFrame:
+    """Per room and hour of day: indoor reading count and mean, lowest and highest temperature."""
     indoor = raw.filter((F.col("out_in") == INDOOR) & F.col("temp").isNotNull() & F.col("noted_date").isNotNull())
     timed = indoor.withColumn("hour", F.hour(parse_day_first("noted_date")))
     return timed.groupBy("room_id", "hour").agg(
@@ -33,6 +34,7 @@ def room_hourly_profile(raw: DataFrame) -> DataFrame:
 
 
 def room_hourly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly indoor temperature profile of every room."""
     return room_hourly_profile(read_readings(spark, data_dir))
 
 
@@ -62,6 +64,7 @@ def reading_gap_report(raw: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
 
 
 def reading_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room: readings, first and last reading, longest gap and gaps of an hour or more."""
     return reading_gap_report(read_readings(spark, data_dir))
 
 

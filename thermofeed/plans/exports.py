@@ -38,12 +38,14 @@ def ingest_exports(files: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def ingest_sensor_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading rows of every accepted export file, bound by header name; rejected files are quarantined."""
     out = work_dir(spark, "ingest_sensor_exports")
     paths = ingest_exports(read_table(spark, data_dir, "iot_exports"), out)
     return spark.read.parquet(paths["rows"])
 
 
 def export_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: accepted or rejected, the first failed check, and its data lines."""
     return export_report(parse_export_files(read_table(spark, data_dir, "iot_exports")))
 
 
@@ -56,6 +58,7 @@ def combine_reading_sources(readings: DataFrame, export_readings: DataFrame) ->
 
 
 def combine_reading_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported readings plus the rows of accepted export files, aligned by name, repeats kept."""
     exported = export_rows(parse_export_files(read_table(spark, data_dir, "iot_exports")))
     return combine_reading_sources(read_readings(spark, data_dir), exported)
 

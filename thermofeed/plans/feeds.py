@@ -85,6 +85,7 @@ def invalid_documents(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame, feed: str) -> DataFrame:
+    """Invalid documents with their feed, id and a reason, for review."""
     bad = invalid_documents(parsed, ["doc_id", "source_url", "fetched_at", "body"])
     return bad.select(F.lit(feed).alias("feed"), "doc_id", "source_url", "fetched_at",
                       F.lit("malformed").alias("reason"), "body")
@@ -129,6 +130,7 @@ NUMERIC_NUTRITION_COLUMNS = [c for c in NUTRITION_VALUE_COLUMNS if c not in ("na
 
 
 def parse_nutrition_documents(feeds: DataFrame) -> DataFrame:
+    """Feed rows with the parsed XML document ``doc`` and a ``valid`` flag."""
     doc = xml_parse(F.col("body"), NUTRITION_DOCUMENT)
     parsed = feeds.withColumn("doc", doc)
     valid = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc").isNotNull() & xml_single_root(F.col("body"))
@@ -145,6 +147,7 @@ def _first_text(arr: Column) -> Column:
 
 
 def food_columns(food: Column) -> list[Column]:
+    """The seventeen text columns of one food element, from its first matching children."""
     text = {out: _first_text(food[tag]) for out, tag in NUTRITION_TEXT_COLUMNS}
     serving = _first(food["serving"])
     calories = _first(food["calories"])
@@ -166,12 +169,14 @@ def food_columns(food: Column) -> list[Column]:
 
 
 def food_rows(parsed: DataFrame) -> DataFrame:
+    """One row per direct-child food of the valid documents, in document order."""
     foods = valid_items(parsed, "food", "food", "food_index")
     return foods.select("doc_id", F.col("food_index").cast("int").alias("food_index"),
                         *food_columns(F.col("food")))
 
 
 def food_rows_out(parsed: DataFrame) -> Column:
+    """Rows a document contributes: its direct foods when valid, else 0."""
     return F.when(F.col("valid"), F.size(F.coalesce(F.col("doc.food"), F.array()))).otherwise(0).cast("bigint")
 
 
@@ -180,6 +185,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
 def decimal_or_null(c: Column) -> Column:
+    """Trimmed plain decimal text as a number; anything else gives null."""
     t = strip_space(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
@@ -198,6 +204,7 @@ def typed_food_rows(foods: DataFrame) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------
 
 def flatten_pet_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the flattened pets and the quarantined documents under ``out_dir``."""
     parsed = parse_pet_documents(feeds)
     paths = {"pets": f"{out_dir}/pets", "quarantine": f"{out_dir}/quarantine_pets"}
     pet_rows(parsed).write.mode("errorifexists").parquet(paths["pets"])
@@ -206,6 +213,7 @@ def flatten_pet_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def flatten_nutrition_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the flattened foods and the quarantined documents under ``out_dir``."""
     parsed = parse_nutrition_documents(feeds)
     paths = {"foods": f"{out_dir}/foods", "quarantine": f"{out_dir}/quarantine_nutrition"}
     food_rows(parsed).write.mode("errorifexists").parquet(paths["foods"])
@@ -214,12 +222,14 @@ def flatten_nutrition_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def flatten_pet_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per pet of every valid pet document; invalid documents are quarantined."""
     out = work_dir(spark, "flatten_pet_feeds")
     paths = flatten_pet_feeds(read_table(spark, data_dir, "pet_feeds"), out)
     return spark.read.parquet(paths["pets"])
 
 
 def flatten_nutrition_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per direct-child food of every well-formed document; the rest are quarantined."""
     out = work_dir(spark, "flatten_nutrition_feeds")
     paths = flatten_nutrition_feeds(read_table(spark, data_dir, "nutrition_feeds"), out)
     return spark.read.parquet(paths["foods"])
@@ -246,11 +256,13 @@ def linearize_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_nutrition_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened foods with labels trimmed and numeric text read as numbers."""
     parsed = parse_nutrition_documents(read_table(spark, data_dir, "nutrition_feeds"))
     return typed_food_rows(food_rows(parsed))
 
 
 def manufacturer_nutrition_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manufacturer: foods listed, mean calories and highest sodium."""
     typed = typed_food_rows(food_rows(parse_nutrition_documents(read_table(spark, data_dir, "nutrition_feeds"))))
     return typed.groupBy("mfr").agg(
         F.count(F.lit(1)).alias("foods"), F.avg("calories_total").alias("avg_calories"),
@@ -258,6 +270,7 @@ def manufacturer_nutrition_summary_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def favourite_food_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pets list each favourite food, over the valid pet documents."""
     parsed = parse_pet_documents(read_table(spark, data_dir, "pet_feeds"))
     pets = valid_items(parsed, "pets", "pet", "pet_index").filter(F.col("pet").isNotNull())
     foods = pets.select(F.explode("pet.favFoods").alias("food")).filter(F.col("food").isNotNull())
@@ -265,6 +278,7 @@ def favourite_food_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def species_birth_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per species: number of pets and the earliest and latest birth year."""
     pets = pet_rows(parse_pet_documents(read_table(spark, data_dir, "pet_feeds")))
     return pets.groupBy("species").agg(
         F.count(F.lit(1)).alias("pets"), F.min("birth_year").alias("min_birth_year"),
@@ -290,6 +304,7 @@ def duplicate_documents(feeds: DataFrame, feed: str) -> DataFrame:
 
 
 def duplicate_feed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bodies fetched more than once in each feed, with every id that fetched them."""
     return duplicate_documents(read_table(spark, data_dir, "pet_feeds"), "pets").unionByName(
         duplicate_documents(read_table(spark, data_dir, "nutrition_feeds"), "nutrition"))
 
@@ -371,6 +386,7 @@ def all_food_rows(feeds: DataFrame) -> DataFrame:
 
 
 def flatten_all_food_elements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per food element at any depth of the well-formed nutrition documents."""
     return all_food_rows(read_table(spark, data_dir, "nutrition_feeds"))
 
 

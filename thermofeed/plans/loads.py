@@ -33,10 +33,12 @@ EXAMPLE_LOAD_DATE = dt.date(2018, 11, 1)
 
 
 def history_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The history target under ``root``: one unpartitioned table, replaced whole by each full load."""
     return VersionedTable(spark, root, CLEAN_READINGS, partition_by=None)
 
 
 def increment_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The incremental target under ``root``, partitioned by reading date."""
     return VersionedTable(spark, root, CLEAN_READINGS, partition_by="noted_date")
 
 
@@ -117,11 +119,13 @@ def seeded_increment(spark: SparkSession, data_dir: str, out_dir: str) -> Versio
 
 def increment_candidates_job(spark: SparkSession, data_dir: str,
                              load_date=EXAMPLE_LOAD_DATE) -> DataFrame:
+    """Clean readings dated on or after the example cutoff: the rows a load would add."""
     clean = transform_readings(read_readings(spark, data_dir)).clean
     return increment_candidates(clean, as_date(load_date)).select(*READING_COLUMNS)
 
 
 def load_full_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table after a full load from the current clean readings."""
     out = work_dir(spark, "load_full_history")
     clean = clean_table(spark, data_dir, out)
     history = history_table(spark, f"{out}/history")
@@ -130,6 +134,7 @@ def load_full_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_incremental_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_LOAD_DATE) -> DataFrame:
+    """The incremental target after one load with the example cutoff."""
     out = work_dir(spark, "load_incremental")
     clean = clean_table(spark, data_dir, out)
     target = seeded_increment(spark, data_dir, out)
@@ -156,6 +161,7 @@ def readings_etl_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_LOAD_
 
 
 def repair_increment_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored increment rewritten without whole-row repeats and with typed dates."""
     out = work_dir(spark, "repair_increment_store")
     target = increment_table(spark, f"{out}/increment")
     import_stored_increment(read_table(spark, data_dir, "increment_store"), target, repair=False)
@@ -206,6 +212,7 @@ def upsert_by_id(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def upsert_readings_by_id_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_LOAD_DATE) -> DataFrame:
+    """The target keyed by reading id after merging the clean readings since the cutoff."""
     out = work_dir(spark, "upsert_readings_by_id")
     clean = clean_table(spark, data_dir, out)
     target = VersionedTable(spark, f"{out}/by_id", CLEAN_READINGS, partition_by=None)
@@ -217,11 +224,13 @@ def upsert_readings_by_id_job(spark: SparkSession, data_dir: str, load_date=EXAM
 
 
 def resolve_load_dates(requests: DataFrame) -> DataFrame:
+    """Cutoff and validity of each load request."""
     cutoff = resolve_cutoff("load_date", "requested_at")
     return requests.select("run_id", cutoff.alias("cutoff"), cutoff.isNotNull().alias("valid"))
 
 
 def resolve_load_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cutoff of every load request: its ISO date, the day before the request, or null."""
     return resolve_load_dates(read_table(spark, data_dir, "load_requests"))
 
 
@@ -260,6 +269,7 @@ def replay_load_requests(spark: SparkSession, clean: DataFrame, target: Versione
 
 
 def replay_load_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report row per load request after applying them all in run order."""
     out = work_dir(spark, "replay_load_requests")
     clean = clean_table(spark, data_dir, out)
     target = seeded_increment(spark, data_dir, out)

@@ -40,6 +40,7 @@ class ReadingsTransform:
 
 
 def indoor_rows(df: DataFrame, side_col: str = "out_in", indoor: str = INDOOR) -> DataFrame:
+    """Readings whose sensor side is exactly ``indoor`` (case and spaces matter)."""
     return filter_equals(df, side_col, indoor)
 
 
@@ -49,6 +50,7 @@ def trim_bounds(indoor: DataFrame, column: str = "temp", qs=TRIM_QUANTILES) -> D
 
 
 def transform_readings(raw: DataFrame, k: int = TOP_K, qs=TRIM_QUANTILES) -> ReadingsTransform:
+    """The reading transform as lazy frames: parsed, hottest, coldest, indoor, bounds, clean."""
     parsed = normalize_noted_date(raw)
     hottest = top_k(parsed, "temp", k, RANK_TIE_BREAK)
     coldest = bottom_k(parsed, "temp", k, RANK_TIE_BREAK)
@@ -59,6 +61,7 @@ def transform_readings(raw: DataFrame, k: int = TOP_K, qs=TRIM_QUANTILES) -> Rea
 
 
 def ranked_columns(df: DataFrame) -> DataFrame:
+    """Put the rank column first."""
     return df.select("rank", *[c for c in df.columns if c != "rank"])
 
 
@@ -98,16 +101,19 @@ def clean_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hottest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five whole readings with the highest temperature, before any filtering."""
     t = transform_readings(read_readings(spark, data_dir))
     return ranked_columns(t.hottest)
 
 
 def coldest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five whole readings with the lowest temperature, before any filtering."""
     t = transform_readings(read_readings(spark, data_dir))
     return ranked_columns(t.coldest)
 
 
 def normalize_reading_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its reading time as a zone-less timestamp and a date."""
     raw = read_readings(spark, data_dir)
     noted_at = parse_day_first("noted_date")
     return raw.select("id", "room_id", noted_at.alias("noted_at"), to_day(noted_at).alias("noted_date"),
@@ -115,6 +121,7 @@ def normalize_reading_dates_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dedupe_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct reading row."""
     return distinct_rows(read_readings(spark, data_dir).select(*READING_COLUMNS))
 
 
@@ -171,6 +178,7 @@ def room_bounds(indoor: DataFrame) -> DataFrame:
 
 
 def room_temp_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 5th and 95th percentile of indoor temperature per room."""
     return room_bounds(indoor_rows(read_readings(spark, data_dir).select("room_id", "temp", "out_in")))
 
 
@@ -188,6 +196,7 @@ def clean_readings_by_room_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_room_temp_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room, day and sensor side: counts and lowest, highest and mean temperature."""
     parsed = normalize_noted_date(read_readings(spark, data_dir))
     t = F.col("temp")
     return parsed.groupBy("room_id", "noted_date", "out_in").agg(
@@ -198,18 +207,21 @@ def daily_room_temp_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
 def hottest_readings_per_day_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     # A reading time is null after parsing exactly when its text is null, so
     # the test runs on the raw column and reaches the scan.
+    """The five hottest readings of each day."""
     dated = read_readings(spark, data_dir).filter(F.col("noted_date").isNotNull() & F.col("temp").isNotNull())
     ranked = top_k_per_group(normalize_noted_date(dated), ["noted_date"], "temp", k, ["id", "room_id", "out_in"])
     return ranked.select("noted_date", "rank", "id", "room_id", "temp", "out_in")
 
 
 def coldest_readings_per_room_job(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The five coldest readings of each room."""
     raw = read_readings(spark, data_dir).filter(F.col("temp").isNotNull())
     ranked = top_k_per_group(raw, ["room_id"], "temp", k, ["id", "noted_date", "out_in"], descending=False)
     return normalize_noted_date(ranked).select("room_id", "rank", "id", "noted_date", "temp", "out_in")
 
 
 def indoor_outdoor_daily_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: mean indoor and outdoor temperature and their difference."""
     raw = read_readings(spark, data_dir).select("noted_date", "temp", "out_in")
     sided = normalize_noted_date(raw.filter(F.col("noted_date").isNotNull() & F.col("temp").isNotNull()
                                             & F.col("out_in").isin(INDOOR, OUTDOOR)))
@@ -220,6 +232,7 @@ def indoor_outdoor_daily_gap_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def temperature_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of readings per temperature value and sensor side."""
     raw = read_readings(spark, data_dir)
     return raw.groupBy("out_in", "temp").agg(F.count(F.lit(1)).alias("readings"))
 
@@ -227,6 +240,7 @@ def temperature_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- approximate and sampled views for very large inputs ---------------------
 
 def approx_indoor_temp_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th and 95th percentile of indoor temperatures in one pass."""
     indoor = indoor_rows(read_readings(spark, data_dir).select("temp", "out_in")) \
         .filter(F.col("temp").isNotNull())
     q = F.percentile_approx("temp", F.array(*[F.lit(x) for x in TRIM_QUANTILES]), 10000)
@@ -238,6 +252,7 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def approx_room_temp_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of indoor temperature per room."""
     indoor = indoor_rows(read_readings(spark, data_dir).select("room_id", "temp", "out_in")) \
         .filter(F.col("temp").isNotNull())
     per_room = indoor.groupBy("room_id").agg(
@@ -249,6 +264,7 @@ def approx_room_temp_quantiles_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_distinct_ids_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct reading ids per day."""
     parsed = normalize_noted_date(read_readings(spark, data_dir).select("id", "noted_date")
                                   .filter(F.col("noted_date").isNotNull()))
     return parsed.groupBy("noted_date").agg(
@@ -259,6 +275,7 @@ SAMPLE_FRACTION = 0.01
 
 
 def sample_readings_by_room_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of the readings, drawn independently per row."""
     raw = read_readings(spark, data_dir).select(*READING_COLUMNS)
     return bernoulli_sample(raw, SAMPLE_FRACTION, seed=20181101, strata="room_id")
 

@@ -43,6 +43,7 @@ def document_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_corrupt_field(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the field that receives malformed text."""
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 

@@ -30,16 +30,19 @@ REJECT_REASONS = ("missing_column", "field_count", "bad_date", "bad_temp")
 
 
 def unquote(field: Column) -> Column:
+    """Remove surrounding double quotes and undouble inner quotes."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
+    """Split one CSV line on commas outside quotes and unquote each field."""
     return F.transform(F.split(line, FIELD_SEPARATOR), unquote)
 
 
 def null_token(value: Column) -> Column:
+    """True for a missing field: null, empty or NA."""
     return value.isNull() | value.isin(*NULL_TOKENS)
 
 
@@ -114,6 +117,7 @@ def export_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def export_report(parsed: DataFrame) -> DataFrame:
+    """Per file: accepted or rejected, the reason, and its data lines."""
     status = F.when(F.col("reject_code") == 0, "accepted").otherwise("rejected")
     return parsed.select("export_id", "file_name", status.alias("status"),
                          reject_reason(F.col("reject_code")).alias("reason"), "data_lines")

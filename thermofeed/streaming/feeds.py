@@ -39,6 +39,7 @@ PET_ROWS = T.StructType([
 
 
 def ingest_export_batch(out: str):
+    """A micro-batch handler that validates, loads and quarantines export files."""
     def handle(files: DataFrame, batch_id: int) -> None:
         parsed = parse_export_files(files)
         rejected = parsed.filter(F.col("reject_code") != 0).select(
@@ -49,6 +50,7 @@ def ingest_export_batch(out: str):
 
 
 def flatten_pet_batch(out: str):
+    """A micro-batch handler that flattens pet documents and quarantines invalid ones."""
     def handle(docs: DataFrame, batch_id: int) -> None:
         parsed = parse_pet_documents(docs)
         write_batch({"pets": pet_rows(parsed),
@@ -58,22 +60,26 @@ def flatten_pet_batch(out: str):
 
 
 def stream_ingest_exports(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None):
+    """Ingest export files landing under ``source``; results and progress live under ``out``."""
     stream = file_stream(spark, source, EXPORT_FILES, max_files_per_trigger)
     return run_batches(stream, ingest_export_batch(out), f"{out}/checkpoint")
 
 
 def stream_flatten_pet_feeds(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None):
+    """Flatten pet documents landing under ``source``; results and progress live under ``out``."""
     stream = file_stream(spark, source, FEED_DOCUMENTS, max_files_per_trigger)
     return run_batches(stream, flatten_pet_batch(out), f"{out}/checkpoint")
 
 
 def stream_ingest_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading rows of the accepted export files, ingested as a stream."""
     out = work_dir(spark, "stream_ingest_exports")
     stream_ingest_exports(spark, table_stream_path(data_dir, "iot_exports"), out)
     return read_batches(spark, f"{out}/batches", "rows", EXPORT_ROWS)
 
 
 def stream_flatten_pet_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened pets of the valid documents, processed as a stream."""
     out = work_dir(spark, "stream_flatten_pet_feeds")
     stream_flatten_pet_feeds(spark, table_stream_path(data_dir, "pet_feeds"), out)
     return read_batches(spark, f"{out}/batches", "pets", PET_ROWS)

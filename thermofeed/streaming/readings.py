@@ -23,10 +23,12 @@ HOT_THRESHOLD = 40
 
 
 def reading_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The readings table as a stream of appended rows."""
     return file_stream(spark, table_stream_path(data_dir, "iot_readings"), RAW_READINGS, max_files_per_trigger)
 
 
 def with_event_time(stream: DataFrame) -> DataFrame:
+    """Add ``noted_at``, the parsed reading time used as event time."""
     return stream.withColumn("noted_at", parse_day_first("noted_date"))
 
 
@@ -41,6 +43,7 @@ def first_reading_per_id(stream: DataFrame) -> DataFrame:
 
 
 def hot_alerts(stream: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Indoor readings at or above ``threshold``, with their reading time."""
     indoor_hot = stream.filter((F.col("out_in") == INDOOR) & (F.col("temp") >= threshold))
     return with_event_time(indoor_hot).select("id", "room_id", "noted_at", "temp", "out_in")
 
@@ -107,14 +110,17 @@ def _run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
 
 
 def stream_dedupe_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct reading row once, emitted as readings arrive."""
     return _run_append(spark, "stream_dedupe_readings", distinct_readings(reading_stream(spark, data_dir)))
 
 
 def stream_first_reading_per_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reading per id, the first to arrive."""
     return _run_append(spark, "stream_first_reading_per_id", first_reading_per_id(reading_stream(spark, data_dir)))
 
 
 def stream_hot_alerts_job(spark: SparkSession, data_dir: str, threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Indoor readings of 40 degrees or more, emitted as they arrive."""
     return _run_append(spark, "stream_hot_alerts", hot_alerts(reading_stream(spark, data_dir), threshold))
 
 
@@ -135,11 +141,13 @@ def _run_complete(spark: SparkSession, name: str, stream: DataFrame, schema: T.S
 
 
 def stream_hourly_room_temps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly statistics per room over the stream, late readings included."""
     return _run_complete(spark, "stream_hourly_room_temps", hourly_room_stats(reading_stream(spark, data_dir)),
                          HOURLY_SCHEMA)
 
 
 def stream_sensor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room, runs of readings without a gap of an hour or more."""
     return _run_complete(spark, "stream_sensor_sessions", sensor_sessions(reading_stream(spark, data_dir)),
                          SESSION_SCHEMA)
 
