@@ -137,3 +137,21 @@ def test_a_replayed_batch_is_read_once(spark):
     write_batch({"out": rows.limit(1)}, root, 1)
     got = read_batches(spark, root, "out", rows.schema)
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_table_stored_as_a_folder_streams_all_parts(spark, odd_dir):
+    from thermofeed.streaming.common import table_stream_path
+
+    base = tempfile.mkdtemp(prefix="tables-")
+    t = pq.read_table(f"{odd_dir}/iot_readings.parquet")
+    folder = f"{base}/iot_readings.parquet"
+    import os
+
+    os.makedirs(folder)
+    half = t.num_rows // 2
+    pq.write_table(t.slice(0, half), f"{folder}/part-0.parquet")
+    pq.write_table(t.slice(half), f"{folder}/part-1.parquet")
+    out = tempfile.mkdtemp(prefix="out-")
+    stream = sread.distinct_readings(file_stream(spark, table_stream_path(base, "iot_readings"), RAW_READINGS))
+    result = sread.append_to_folder(spark, stream, out)
+    assert _rows(result) == _rows(spark.read.parquet(folder).distinct())
