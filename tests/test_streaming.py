@@ -155,3 +155,27 @@ def test_table_stored_as_a_folder_streams_all_parts(spark, odd_dir):
     stream = sread.distinct_readings(file_stream(spark, table_stream_path(base, "iot_readings"), RAW_READINGS))
     result = sread.append_to_folder(spark, stream, out)
     assert _rows(result) == _rows(spark.read.parquet(folder).distinct())
+
+
+def test_watermark_drops_readings_that_arrive_too_late(spark):
+    # Made-up readings: one room, a first file covering a day, then a second
+    # file with two more days and one reading from the first morning.
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    schema = pa.schema([("id", pa.string()), ("room_id", pa.string()), ("noted_date", pa.string()),
+                        ("temp", pa.int64()), ("out_in", pa.string())])
+
+    def write(name, rows):
+        pq.write_table(pa.Table.from_pylist(
+            [dict(zip(schema.names, r)) for r in rows], schema=schema), f"{src}/{name}.parquet")
+
+    write("part-0", [(f"a{h}", "R", f"1-7-2018 {h}:10", 20 + h % 3, "In") for h in range(24)])
+    stream = sread.hourly_room_stats(file_stream(spark, src, RAW_READINGS, max_files_per_trigger=1), watermark="6 hours")
+    sread.append_to_folder(spark, stream, out)
+    write("part-1", [(f"b{h}", "R", f"{2 + h // 24}-7-2018 {h % 24}:10", 30, "In") for h in range(48)]
+          + [("late", "R", "1-7-2018 2:40", 99, "In")])
+    stream = sread.hourly_room_stats(file_stream(spark, src, RAW_READINGS, max_files_per_trigger=1), watermark="6 hours")
+    result = sread.append_to_folder(spark, stream, out)
+    windows = {(r.window_start.day, r.window_start.hour): (r.readings, r.max_temp) for r in result.collect()}
+    assert windows[(1, 2)] == (1, 22)          # the late reading of 99 degrees was dropped
+    assert all(n == 1 for n, _ in windows.values())
+    assert (1, 0) in windows and (2, 0) in windows
