@@ -36,15 +36,17 @@ def exact_quantiles(df: DataFrame, column: str, qs=TRIM_QUANTILES, names=("lower
 
 
 def approx_quantiles(df: DataFrame, column: str, qs, names=None, by: list[str] | None = None,
-                     accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
+                     accuracy: int = DEFAULT_APPROX_ACCURACY, count_as: str | None = None) -> DataFrame:
     """Greenwald-Khanna sketches in one pass; each result is one of the values.
 
-    The rank error is at most ``n / accuracy``. With ``names`` one column per
-    quantile is returned, otherwise an array column ``values``.
+    The rank error is at most ``n / accuracy``; sketches merge map side. With
+    ``names`` one column per quantile is returned, otherwise an array column
+    ``values``; ``count_as`` adds the number of non-null values.
     """
     p = F.percentile_approx(F.col(column), _q_array(qs), accuracy)
-    agg = (df.groupBy(*by) if by else df).agg(p.alias("_q"))
-    keys = [F.col(k) for k in (by or [])]
+    aggs = [p.alias("_q")] + ([F.count(F.col(column)).alias(count_as)] if count_as else [])
+    agg = (df.groupBy(*by) if by else df).agg(*aggs)
+    keys = [F.col(k) for k in (by or [])] + ([F.col(count_as)] if count_as else [])
     if names:
         return agg.select(*keys, *[F.col("_q").getItem(i).alias(n) for i, n in enumerate(names)])
     return agg.select(*keys, F.col("_q").alias("values"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofeed.operators.joins import materialize
-from thermofeed.operators.sets import union_by_name
+from thermofeed.operators.sets import union_by_name, with_source
 from thermofeed.plans.readings import transform_readings
 from thermofeed.schemas import READING_COLUMNS
 from thermofeed.session import work_dir
@@ -51,10 +51,9 @@ def export_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_reading_sources(readings: DataFrame, export_readings: DataFrame) -> DataFrame:
     """Exported readings followed by rows of accepted export files, repeats kept."""
-    left = readings.select(F.lit("readings").alias("source"), F.lit(None).cast("bigint").alias("export_id"),
-                           *READING_COLUMNS)
-    right = export_readings.select(F.lit("export").alias("source"), *EXPORT_ROW_COLUMNS)
-    return union_by_name(left, right)
+    left = with_source(readings.select(F.lit(None).cast("bigint").alias("export_id"), *READING_COLUMNS), "readings")
+    right = with_source(export_readings.select(*EXPORT_ROW_COLUMNS), "export")
+    return union_by_name(left, right).select("source", *EXPORT_ROW_COLUMNS)
 
 
 def combine_reading_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

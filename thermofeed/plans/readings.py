@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermofeed.functions.dates import normalize_noted_date, parse_day_first, to_day
-from thermofeed.operators.filters import filter_equals
+from thermofeed.operators.filters import filter_equals, filter_since
 from thermofeed.operators.joins import checked_small
-from thermofeed.operators.quantiles import TRIM_QUANTILES, bounds_scalar, exact_quantiles, trim_to_bounds
+from thermofeed.operators.quantiles import (TRIM_QUANTILES, approx_quantiles, bounds_scalar, exact_quantiles,
+                                            trim_to_bounds)
 from thermofeed.operators.ranking import bottom_k, top_k, top_k_per_group
 from thermofeed.operators.sampling import bernoulli_sample
 from thermofeed.operators.sets import distinct_rows
@@ -165,7 +166,7 @@ def trimmed_indoor_readings_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def increment_candidates(clean: DataFrame, load_date) -> DataFrame:
     """Clean rows dated on or after the cutoff; null dates are never new."""
-    return clean.filter(F.col("noted_date") >= F.lit(load_date))
+    return filter_since(clean, "noted_date", load_date)
 
 
 def room_bounds(indoor: DataFrame) -> DataFrame:
@@ -241,11 +242,8 @@ def temperature_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_indoor_temp_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th and 95th percentile of indoor temperatures in one pass."""
-    indoor = indoor_rows(read_readings(spark, data_dir).select("temp", "out_in")) \
-        .filter(F.col("temp").isNotNull())
-    q = F.percentile_approx("temp", F.array(*[F.lit(x) for x in TRIM_QUANTILES]), 10000)
-    return indoor.agg(F.count(F.lit(1)).alias("indoor_values"), q.alias("_q")) \
-        .select("indoor_values", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"))
+    indoor = indoor_rows(read_readings(spark, data_dir).select("temp", "out_in"))
+    return approx_quantiles(indoor, "temp", TRIM_QUANTILES, names=("lower", "upper"), count_as="indoor_values")
 
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -255,10 +253,8 @@ def approx_room_temp_quantiles_job(spark: SparkSession, data_dir: str) -> DataFr
     """Approximate deciles of indoor temperature per room."""
     indoor = indoor_rows(read_readings(spark, data_dir).select("room_id", "temp", "out_in")) \
         .filter(F.col("temp").isNotNull())
-    per_room = indoor.groupBy("room_id").agg(
-        F.count(F.lit(1)).alias("indoor_values"),
-        F.percentile_approx("temp", F.array(*[F.lit(q) for q in DECILES]), 10000).alias("_v"))
-    zipped = F.arrays_zip(F.array(*[F.lit(q) for q in DECILES]).alias("q"), F.col("_v").alias("value"))
+    per_room = approx_quantiles(indoor, "temp", DECILES, by=["room_id"], count_as="indoor_values")
+    zipped = F.arrays_zip(F.array(*[F.lit(q) for q in DECILES]).alias("q"), F.col("values").alias("value"))
     return per_room.select("room_id", "indoor_values", F.inline(zipped)) \
         .select("room_id", "q", "indoor_values", "value")
 
