@@ -1,4 +1,4 @@
-"""Properties: trimming matches a reference computation on random inputs, results
+"""Properties: trimming matches NumPy's linear percentiles on random inputs, results
 do not depend on partitioning, unknown columns pass through."""
 
 from collections import Counter

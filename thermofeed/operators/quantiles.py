@@ -83,7 +83,7 @@ def _value_at_rank(values: DataFrame, rank: int, buckets: int, max_exact: int) -
     Once at most ``max_exact`` values remain, a top-(k+1) selection picks the
     exact value. A part whose values are all equal answers at once, so a value
     repeated across a third of all rows costs at most one extra step. Only cut points
-    and per-part counts ever reach the driver.
+    and per-part counts ever reach Spark's driver.
     """
     v = F.col("v")
     lower, upper = None, None
