@@ -134,7 +134,7 @@ def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_scan(spark, f"{out}/clean", CLEAN_READINGS)
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 FILTER_EQUALS_SQL = "SELECT * FROM iot_readings WHERE out_in = 'In'"
 

@@ -68,7 +68,7 @@ def reading_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_gap_report(read_readings(spark, data_dir))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 ROOM_HOURLY_PROFILE_SQL = """
 SELECT room_id, CAST(hour(strptime(noted_date, '%d-%m-%Y %H:%M')) AS INTEGER) AS hour, count(*) AS readings,

@@ -71,7 +71,7 @@ def write_readings_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 WRITE_READINGS_CSV_SQL = """
 WITH parsed AS (

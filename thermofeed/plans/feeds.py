@@ -390,7 +390,7 @@ def flatten_all_food_elements_job(spark: SparkSession, data_dir: str) -> DataFra
     return all_food_rows(read_table(spark, data_dir, "nutrition_feeds"))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 DUPLICATE_FEED_DOCUMENTS_SQL = """
 SELECT 'pets' AS feed, min(doc_id) AS first_doc_id, count(*) AS copies, list(doc_id ORDER BY doc_id) AS doc_ids

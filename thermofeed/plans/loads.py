@@ -281,7 +281,7 @@ def replay_load_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 # Clean readings, and the stored increment with typed dates.
 _CLEAN_SQL = """

@@ -276,7 +276,7 @@ def sample_readings_by_room_job(spark: SparkSession, data_dir: str) -> DataFrame
     return bernoulli_sample(raw, SAMPLE_FRACTION, seed=20181101, strata="room_id")
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 # Readings with the day-first time reduced to a date.
 _PARSED_SQL = """

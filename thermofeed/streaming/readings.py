@@ -165,7 +165,7 @@ def stream_late_readings_watermark_job(spark: SparkSession, data_dir: str) -> Da
                        hourly_room_stats(reading_stream(spark, data_dir), watermark=LATE_WATERMARK))
 
 
-# -- reference SQL for the final results (DuckDB, tables as views) ------------
+# -- expected final results as DuckDB SQL (tables registered as views) ---------
 
 STREAM_DEDUPE_READINGS_SQL = "SELECT DISTINCT id, room_id, noted_date, temp, out_in FROM iot_readings"
 
