@@ -209,3 +209,14 @@ def test_linearize_report_counts_rows_per_document(spark, data_dir):
         except ET.ParseError:
             assert status == "quarantined" and n == 0
         assert n == foods.get(doc_id, 0)
+
+
+def test_each_document_is_parsed_once_per_output(spark, data_dir):
+    def parses(df, name):
+        return df._jdf.queryExecution().executedPlan().toString().count(name)
+
+    nutrition = feeds.parse_nutrition_documents(spark.read.parquet(f"{data_dir}/nutrition_feeds.parquet"))
+    pets = feeds.parse_pet_documents(spark.read.parquet(f"{data_dir}/pet_feeds.parquet"))
+    assert parses(feeds.food_rows(nutrition), "from_xml(") == 1
+    assert parses(feeds.pet_rows(pets), "from_json(") == 1
+    assert parses(feeds.quarantine(pets, "pets"), "from_json(") == 1
