@@ -109,3 +109,12 @@ def test_csv_lines_quote_only_when_needed(spark):
 def test_csv_lines_of_empty_table_is_header_only(spark):
     df = spark.createDataFrame([], "id string, temp bigint")
     assert [tuple(r) for r in csv_lines(df).collect()] == [("id,temp", True)]
+
+
+def test_each_file_is_split_once(spark, data_dir):
+    from thermofeed.sources.exports import FIELD_SEPARATOR, export_report, export_rows, parse_export_files
+
+    parsed = parse_export_files(spark.read.parquet(f"{data_dir}/iot_exports.parquet"))
+    for df in (export_rows(parsed), export_report(parsed)):
+        # One split of the header line and one of the data lines.
+        assert df._jdf.queryExecution().executedPlan().toString().count(FIELD_SEPARATOR) == 2
