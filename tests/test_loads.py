@@ -24,10 +24,10 @@ def _target(spark):
 def test_missing_target_counts_as_empty_and_empty_first_load_creates_it(spark):
     target = _target(spark)
     assert target.current_version() is None and target.read().count() == 0
-    added = loads.load_incremental(_clean(spark, []), target, D(2024, 1, 24))
+    added = loads.load_incremental(_clean(spark, []), target, D(2024, 1, 24), count_rows=True)
     assert added == 0 and target.current_version() == 1 and target.read().count() == 0
     batch = [("a", "R", D(2024, 1, 25), 20, "In")]
-    assert loads.load_incremental(_clean(spark, batch), target, D(2024, 1, 24)) == 1
+    assert loads.load_incremental(_clean(spark, batch), target, D(2024, 1, 24), count_rows=True) == 1
     assert [tuple(r) for r in target.read().collect()] == batch
 
 
@@ -42,6 +42,15 @@ def test_cutoff_has_no_upper_bound_and_repeats_change_nothing(spark):
         assert got == ["new", "nulls", "on"]
 
 
+def test_uncounted_load_writes_the_same_rows(spark):
+    counted, uncounted = _target(spark), _target(spark)
+    batch = [("a", "R", D(2024, 1, 25), 20, "In"), ("a", "R", D(2024, 1, 25), 20, "In"),
+             ("b", "R", D(2024, 1, 20), 21, "In")]
+    assert loads.load_incremental(_clean(spark, batch), counted, D(2024, 1, 24), count_rows=True) == 1
+    assert loads.load_incremental(_clean(spark, batch), uncounted, D(2024, 1, 24)) is None
+    assert sorted(tuple(r) for r in counted.read().collect()) == sorted(tuple(r) for r in uncounted.read().collect())
+
+
 def test_same_id_with_new_temperature_is_a_second_row(spark):
     target = _target(spark)
     loads.load_incremental(_clean(spark, [("a", "R", D(2024, 1, 25), 20, "In")]), target, D(2024, 1, 24))

@@ -71,20 +71,26 @@ def rows_to_add(clean: DataFrame, target: VersionedTable, load_date, until=None)
 
 
 def load_incremental(clean: DataFrame, target: VersionedTable, load_date=None,
-                     today: dt.date | None = None, until=None) -> int:
+                     today: dt.date | None = None, until=None, count_rows: bool = False) -> int | None:
     """Append the new rows since ``load_date`` (default: the day before ``today``).
 
-    Returns the number of rows added. A missing target counts as empty and is
-    created even when nothing is added. ``until`` is for callers that know
-    the target already holds every clean row dated from it on.
+    A missing target counts as empty and is created even when nothing is
+    added. With ``count_rows`` the rows to add are counted first and the
+    number is returned (a second pass over them); otherwise they are written
+    in one pass and None is returned. ``until`` is for callers that know the
+    target already holds every clean row dated from it on.
     """
     cutoff = as_date(load_date) if load_date is not None else default_load_date(today)
     add = rows_to_add(clean, target, cutoff, until)
+    note = f"incremental load since {cutoff.isoformat()}"
+    if not count_rows:
+        target.append(add, note=note)
+        return None
     # Count and write read the same file listing of the target, taken when
     # ``add`` was built, so both see the state before this load.
     n = add.count()
     if n or target.current_version() is None:
-        target.append(add, note=f"incremental load since {cutoff.isoformat()}")
+        target.append(add, note=note)
     return n
 
 
@@ -261,7 +267,7 @@ def replay_load_requests(spark: SparkSession, clean: DataFrame, target: Versione
             continue
         added = 0
         if reach is None or cutoff < reach:
-            added = load_incremental(clean, target, cutoff, until=reach)
+            added = load_incremental(clean, target, cutoff, until=reach, count_rows=True)
             reach = cutoff
         rows += added
         report.append((r["run_id"], cutoff, "loaded", added, rows))
