@@ -288,18 +288,16 @@ def species_birth_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(feeds: DataFrame, feed: str) -> DataFrame:
     """Bodies fetched more than once.
 
-    Bodies are grouped by a SHA-256 digest and their length, so only digests
-    and ids cross the shuffle. Ids are listed only for repeated bodies, which
-    are found first with a partially aggregated count.
+    Bodies are grouped by a SHA-256 digest and their length in one
+    aggregation, so only digests and ids cross the shuffle, and ids are
+    combined map side before it. A body fetched k times yields one list of
+    k ids, which is what the result holds.
     """
-    keyed = feeds.select("doc_id", F.sha2(F.col("body"), 256).alias("_h"),
-                         F.length("body").alias("_n"))
-    repeated = keyed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("copies"),
-                                             F.min("doc_id").alias("first_doc_id")) \
-        .filter(F.col("copies") > 1)
-    ids = keyed.join(repeated.select("_h", "_n"), ["_h", "_n"], "left_semi") \
-        .groupBy("_h", "_n").agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
-    return repeated.join(ids, ["_h", "_n"]).select(
+    keyed = feeds.select("doc_id", F.sha2(F.col("body"), 256).alias("_h"), F.length("body").alias("_n"))
+    groups = keyed.groupBy("_h", "_n").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc_id"),
+        F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+    return groups.filter(F.col("copies") > 1).select(
         F.lit(feed).alias("feed"), "first_doc_id", "copies", "doc_ids")
 
 
