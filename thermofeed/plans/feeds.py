@@ -204,8 +204,12 @@ def typed_food_rows(foods: DataFrame) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------
 
 def flatten_pet_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the flattened pets and the quarantined documents under ``out_dir``."""
-    parsed = parse_pet_documents(feeds)
+    """Write the flattened pets and the quarantined documents under ``out_dir``.
+
+    Each document is parsed once into the checkpoint folder; both outputs
+    read that result.
+    """
+    parsed = materialize(parse_pet_documents(feeds))
     paths = {"pets": f"{out_dir}/pets", "quarantine": f"{out_dir}/quarantine_pets"}
     pet_rows(parsed).write.mode("errorifexists").parquet(paths["pets"])
     quarantine(parsed, "pets").write.mode("errorifexists").parquet(paths["quarantine"])
@@ -213,8 +217,12 @@ def flatten_pet_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def flatten_nutrition_feeds(feeds: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the flattened foods and the quarantined documents under ``out_dir``."""
-    parsed = parse_nutrition_documents(feeds)
+    """Write the flattened foods and the quarantined documents under ``out_dir``.
+
+    Each document is parsed once into the checkpoint folder; both outputs
+    read that result.
+    """
+    parsed = materialize(parse_nutrition_documents(feeds))
     paths = {"foods": f"{out_dir}/foods", "quarantine": f"{out_dir}/quarantine_nutrition"}
     food_rows(parsed).write.mode("errorifexists").parquet(paths["foods"])
     quarantine(parsed, "nutrition").write.mode("errorifexists").parquet(paths["quarantine"])
