@@ -1,6 +1,7 @@
 """Export ingestion against a brute-force parse with Python's csv module, and CSV output."""
 
 import csv
+import tempfile
 import re
 from collections import Counter
 
@@ -118,3 +119,22 @@ def test_each_file_is_split_once(spark, data_dir):
     for df in (export_rows(parsed), export_report(parsed)):
         # One split of the header line and one of the data lines.
         assert df._jdf.queryExecution().executedPlan().toString().count(FIELD_SEPARATOR) == 2
+
+
+def test_csv_scan_binds_by_header_and_maps_null_tokens(spark):
+    import os
+
+    from pyspark.sql import types as T
+
+    from thermofeed.sources.csv import csv_scan
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write('id,temp,room\n"x, y",20,NA\nz,,R\n')
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("temp", T.LongType()),
+                           T.StructField("room", T.StringType())])
+    rows = sorted(tuple(r) for r in csv_scan(spark, folder, schema, null_tokens=("NA",)).collect())
+    assert rows == [("x, y", 20, None), ("z", None, "R")]
+    wrong = T.StructType([schema.fields[1], schema.fields[0], schema.fields[2]])
+    with pytest.raises(Exception):
+        csv_scan(spark, folder, wrong).collect()
