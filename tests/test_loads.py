@@ -142,3 +142,13 @@ def test_etl_side_tables_equal_the_standalone_jobs(spark, data_dir):
     assert rows(spark.read.parquet(f"{out}/coldest")) == rows(readings.coldest_readings_job(spark, data_dir))
     assert rows(loads.history_table(spark, f"{out}/history").read()) == rows(
         loads.load_full_history_job(spark, data_dir))
+
+
+def test_commit_log_lists_every_write(spark):
+    target = _target(spark)
+    loads.load_incremental(_clean(spark, [("a", "R", D(2024, 1, 25), 20, "In")]), target, D(2024, 1, 24))
+    loads.load_incremental(_clean(spark, [("b", "R", D(2024, 1, 26), 21, "In")]), target, D(2024, 1, 24))
+    log = target.history().collect()
+    assert [r.version for r in log] == [1, 1] and len({r.path for r in log}) == 1
+    assert all("incremental load since 2024-01-24" in r.note for r in log)
+    assert sorted(r.id for r in target.read().collect()) == ["a", "b"]

@@ -110,9 +110,18 @@ class VersionedTable:
         return version
 
     def append(self, df: DataFrame, note: str = "append") -> int:
-        """Add rows to the current version, creating the first version if needed."""
+        """Add rows to the current version, creating the first version if needed.
+
+        The append is recorded in the commit log under the same version, so the
+        log lists every load that wrote to the table.
+        """
         current = self._current()
         if current is None:
             return self.replace(df, note)
         self._write(df, current[1], "append")
+        self._commit(current[0], current[1], note)
         return current[0]
+
+    def history(self) -> DataFrame:
+        """The commit log: one row per replace or append, oldest first."""
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log).orderBy("committed_at")
