@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import read_table
+from .mixing import plan_mix
 from .passage_dedup import remove_repeated_passages
+from .sharding import plan_shards
 from .substring_dedup import remove_repeated_bytes
 
 
@@ -25,3 +27,16 @@ def passage_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every repeated passage of 35 words is cut out."""
     result = remove_repeated_passages(read_table(spark, data_dir, "documents"), work_dir(spark, "passage_dedup"), window=35)
     return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words the mix takes of each document, beside its source's size and target."""
+    planned = plan_mix(read_table(spark, data_dir, "documents"), work_dir(spark, "source_mixing"), weights=(3, 1, 2), share=1.5, most=2.0)
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document, in 24 shards of near equal bytes."""
+    planned = plan_shards(read_table(spark, data_dir, "documents"), work_dir(spark, "sharding"), shards=24)
+    return planned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
