@@ -35,12 +35,13 @@ def attach(docs: DataFrame, per_row: DataFrame, columns: list[str]) -> DataFrame
     """Give each row of ``docs`` its own row of ``per_row``: (row, given), both structs.
 
     ``per_row`` holds row_key and ``columns``, once for every row of ``docs``. Equal rows
-    share a key; the first takes the first result, the second the second.
+    share a key; the first takes the first result, the second the second, and a row
+    beyond the results gets a null.
     """
     results = per_row.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("results"))
     numbered = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), row_key(docs).alias("row_key"))
     numbered = numbered.withColumn("nth", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
-    return numbered.join(results, "row_key").select("row", F.element_at("results", F.col("nth")).alias("given"))
+    return numbered.join(results, "row_key").select("row", F.get("results", F.col("nth") - 1).alias("given"))
 
 
 def columns_of(row: str, docs: DataFrame, *, without: tuple[str, ...] = ()) -> list[Column]:
