@@ -6,15 +6,20 @@ digests that can be compared between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import read_table
+from .decontamination import benchmark_matches
 from .mixing import plan_mix
 from .passage_dedup import remove_repeated_passages
+from .personal_data import find_personal_data
 from .sharding import plan_shards
+from .simhash import near_duplicate_groups
 from .substring_dedup import remove_repeated_bytes
+from .toxicity import held_out, score_toxicity, train_toxicity
+from .vector_search import largest_products
 
 
 def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +45,40 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_shards(read_table(spark, data_dir, "documents"), work_dir(spark, "sharding"), shards=24)
     return planned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, against all others."""
+    return largest_products(read_table(spark, data_dir, "embeddings"), work_dir(spark, "vector_search"), every=50, k=5, scale=256)
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts and digest of what the fixed patterns find, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, by fingerprints of 4-word shingles that differ in at most 4 bits."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), work_dir(spark, "near_duplicates"), words_in_shingle=4, distance=4)
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items they hold."""
+    found = benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), work_dir(spark, "decontamination"))
+    return found.drop("row_key")
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of each document; one in five labels is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
