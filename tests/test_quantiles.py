@@ -1,40 +1,17 @@
-"""Exact quantiles by value ranges agree with Spark's percentile."""
+"""Exact quantiles against the sorted values."""
 
 import random
 
-import pytest
+from thermofeed.operators.quantiles import exact_quantiles
 
-from thermofeed.operators.quantiles import exact_quantiles, exact_quantiles_by_ranges
 
-
-def _both(df, column, qs, **kw):
-    a = exact_quantiles(df, column, qs, names=tuple(f"q{i}" for i in range(len(qs)))).first()
-    b = exact_quantiles_by_ranges(df, column, qs, names=tuple(f"q{i}" for i in range(len(qs))), **kw).first()
-    return list(a), list(b)
-
-
-@pytest.mark.parametrize("seed", [1, 2])
-def test_continuous_values_small_ranges(spark, seed):
-    rng = random.Random(seed)
-    rows = [(rng.gauss(20, 8),) for _ in range(20000)] + [(None,)] * 5
-    df = spark.createDataFrame(rows, "x double")
-    a, b = _both(df, "x", (0.05, 0.5, 0.95), buckets=16, max_exact=300)
-    assert all(abs(x - y) < 1e-9 for x, y in zip(a, b))
-
-
-def test_heavy_repeated_value_and_readings(spark, data_dir):
-    # A third of all values equal: the part holding the rank answers at once.
-    rows = [(7.0,)] * 5000 + [(float(i),) for i in range(10000)]
-    df = spark.createDataFrame(rows, "x double")
-    a, b = _both(df, "x", (0.05, 0.4, 0.95), buckets=8, max_exact=100)
-    assert all(abs(x - y) < 1e-9 for x, y in zip(a, b))
-    readings = spark.read.parquet(f"{data_dir}/iot_readings.parquet").filter("out_in = 'In'")
-    a, b = _both(readings, "temp", (0.05, 0.95), buckets=8, max_exact=50)
-    assert all(abs(x - y) < 1e-9 for x, y in zip(a, b))
-
-
-def test_edge_sizes(spark):
-    for values in ([], [3.0], [1.0, 2.0]):
-        df = spark.createDataFrame([(v,) for v in values], "x double")
-        a, b = _both(df, "x", (0.05, 0.95), buckets=4, max_exact=1)
-        assert a == b or all(abs(x - y) < 1e-9 for x, y in zip(a, b))
+def test_quantiles_interpolate_between_sorted_values(spark):
+    rng = random.Random(1)
+    values = [rng.gauss(20, 8) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 5, "x double")
+    got = exact_quantiles(df, "x", (0.05, 0.5), names=("a", "b")).first()
+    ranked = sorted(values)
+    for q, value in zip((0.05, 0.5), got):
+        at = (len(ranked) - 1) * q
+        low = ranked[int(at)]
+        assert abs(low + (ranked[int(at) + 1] - low) * (at - int(at)) - value) < 1e-9

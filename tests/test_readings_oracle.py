@@ -3,9 +3,12 @@
 import pytest
 
 from tests.compare import assert_same
-from thermofeed.plans import loads, readings
+from thermofeed.plans import exports, loads, readings
 
 CASES = {
+    "outdoor_temp_at_indoor_readings": (readings.outdoor_temp_at_indoor_readings_job, readings.OUTDOOR_TEMP_AT_INDOOR_READINGS_SQL),
+    "backfill_date_range": (loads.backfill_date_range_job, loads.BACKFILL_DATE_RANGE_SQL),
+    "export_duplicate_files": (exports.export_duplicate_files_job, exports.EXPORT_DUPLICATE_FILES_SQL),
     "clean_readings": (readings.clean_readings_job, readings.CLEAN_READINGS_SQL),
     "hottest_readings": (readings.hottest_readings_job, readings.HOTTEST_READINGS_SQL),
     "coldest_readings": (readings.coldest_readings_job, readings.COLDEST_READINGS_SQL),

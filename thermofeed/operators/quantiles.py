@@ -5,16 +5,11 @@ skip nulls. Spark's ``percentile`` aggregate does exactly that and keeps a
 count per distinct value, merged partially on the map side, so a group that
 holds a third of all rows is reduced before the shuffle and the final merge
 only sees distinct values. That suits whole-degree temperatures (a few
-hundred distinct values); for values with unboundedly many distinct values,
-``exact_quantiles_by_ranges`` finds the same answer by narrowing value
-ranges, never holding more than a bounded number of values anywhere.
+hundred distinct values); for continuous measurements use the approximate ones.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,89 +67,3 @@ def trim_to_bounds(df: DataFrame, column: str, bounds: DataFrame,
 def bounds_scalar(bounds: DataFrame, lower: str = "lower", upper: str = "upper") -> Column:
     """Both bounds as one scalar subquery returning a struct, so they are computed in one job."""
     return bounds.select(F.struct(F.col(lower).alias("lower"), F.col(upper).alias("upper")).alias("b")).scalar()
-
-
-def _value_at_rank(values: DataFrame, rank: int, buckets: int, max_exact: int) -> float:
-    """The value at 0-based ``rank`` in the sorted non-null ``v`` column of ``values``.
-
-    The range holding the rank is narrowed step by step: approximate cut
-    points split the current range into about ``buckets`` parts, one
-    aggregate counts each part, and only the part holding the rank is kept.
-    Once at most ``max_exact`` values remain, a top-(k+1) selection picks the
-    exact value. A part whose values are all equal answers at once, so a value
-    repeated across a third of all rows costs at most one extra step. Only cut points
-    and per-part counts ever reach Spark's driver.
-    """
-    v = F.col("v")
-    lower, upper = None, None
-    offset = 0
-    range_min = None
-
-    def in_range():
-        cond = v.isNotNull()
-        if lower is not None:
-            cond = cond & (v >= F.lit(lower))
-        if upper is not None:
-            cond = cond & (v < F.lit(upper))
-        return cond
-
-    while True:
-        current = values.filter(in_range())
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = current.agg(F.percentile_approx(v, F.array(*[F.lit(p) for p in probs]), buckets * 10)
-                           .alias("c")).first()["c"] or []
-        # A cut just above the range's smallest value puts that value in a part
-        # of its own, so every step removes at least one distinct value even
-        # when one value fills most of the range.
-        edges = set(float(c) for c in cuts)
-        if range_min is not None:
-            edges.add(math.nextafter(range_min, math.inf))
-        splits = [float("-inf")] + sorted(edges) + [float("inf")]
-        parts = Bucketizer(splits=splits, inputCol="v", outputCol="part").transform(current) \
-            .groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")) \
-            .orderBy("part").collect()
-        seen = offset
-        for p in parts:
-            if rank < seen + p["n"]:
-                break
-            seen += p["n"]
-        if p["lo"] == p["hi"]:
-            return float(p["lo"])
-        # The chosen part, intersected with the range it was cut from (the
-        # outer parts are open-ended).
-        j = int(p["part"])
-        if splits[j] != float("-inf"):
-            lower = splits[j]
-        if splits[j + 1] != float("inf"):
-            upper = splits[j + 1]
-        offset = seen
-        range_min = float(p["lo"])
-        if p["n"] <= max_exact:
-            row = values.filter(in_range()).orderBy(v).offset(rank - offset).limit(1).first()
-            return float(row["v"])
-
-
-def exact_quantiles_by_ranges(df: DataFrame, column: str, qs=TRIM_QUANTILES, names=("lower", "upper"),
-                              buckets: int = 256, max_exact: int = 200_000) -> DataFrame:
-    """Exact interpolated quantiles for values with any number of distinct values.
-
-    Gives the same values as ``exact_quantiles`` (linear interpolation at
-    sorted position ``(n - 1) * q``, nulls skipped) without holding one
-    count per distinct value in a single task: the ranks needed are located
-    by narrowing value ranges (see ``_value_at_rank``). Returns one row.
-    """
-    spark = df.sparkSession
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    out = []
-    for q in qs:
-        if n == 0:
-            out.append(None)
-            continue
-        pos = (n - 1) * float(q)
-        k = int(pos)
-        lo = _value_at_rank(values, k, buckets, max_exact)
-        hi = lo if k + 1 >= n or pos == k else _value_at_rank(values, k + 1, buckets, max_exact)
-        out.append(lo + (hi - lo) * (pos - k))
-    schema = ", ".join(f"{name} double" for name in names)
-    return spark.createDataFrame([tuple(out)], schema)

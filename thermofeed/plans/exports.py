@@ -49,6 +49,23 @@ def export_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_report(parse_export_files(read_table(spark, data_dir, "iot_exports")))
 
 
+def export_duplicate_files(files: DataFrame) -> DataFrame:
+    """Files whose body an earlier file (smaller ``export_id``) already had, with the first such file.
+
+    Only digests, ids and names are shuffled, and the first file of a body is
+    found map side, so a body found in very many files gathers in no task.
+    """
+    digests = files.select("export_id", "file_name", F.sha2(F.col("body").cast("binary"), 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min(F.struct("export_id", "file_name")).alias("first"))
+    return digests.join(first, "digest").filter(F.col("export_id") > F.col("first.export_id")).select(
+        "export_id", "file_name", F.col("first.export_id").alias("first_export_id"), F.col("first.file_name").alias("first_file_name"))
+
+
+def export_duplicate_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that repeat an earlier file's body, traced to the first one."""
+    return export_duplicate_files(read_table(spark, data_dir, "iot_exports"))
+
+
 def combine_reading_sources(readings: DataFrame, export_readings: DataFrame) -> DataFrame:
     """Exported readings followed by rows of accepted export files, repeats kept."""
     left = with_source(readings.select(F.lit(None).cast("bigint").alias("export_id"), *READING_COLUMNS), "readings")
@@ -73,6 +90,13 @@ def write_readings_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- expected results as DuckDB SQL (tables registered as views under their names) --
 
+EXPORT_DUPLICATE_FILES_SQL = """
+SELECT export_id, file_name, first_export_id, first_file_name
+FROM (SELECT export_id, file_name, min(export_id) OVER same AS first_export_id, first_value(file_name) OVER same AS first_file_name
+      FROM iot_exports WINDOW same AS (PARTITION BY body ORDER BY export_id))
+WHERE export_id <> first_export_id
+"""
+
 WRITE_READINGS_CSV_SQL = """
 WITH parsed AS (
   SELECT id, room_id, CAST(strptime(noted_date, '%d-%m-%Y %H:%M') AS DATE) AS noted_date, temp, out_in

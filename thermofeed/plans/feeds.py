@@ -24,7 +24,7 @@ from thermofeed.functions.text import strip_space
 from thermofeed.operators.joins import materialize
 from thermofeed.session import work_dir
 from thermofeed.sources.documents import (CORRUPT, json_object_shape, json_parse, xml_parse,
-                                          xml_single_root)
+                                          xml_well_formed)
 from thermofeed.sources.tables import read_table
 
 # -- pets --------------------------------------------------------------------
@@ -133,7 +133,7 @@ def parse_nutrition_documents(feeds: DataFrame) -> DataFrame:
     """Feed rows with the parsed XML document ``doc`` and a ``valid`` flag."""
     doc = xml_parse(F.col("body"), NUTRITION_DOCUMENT)
     parsed = feeds.withColumn("doc", doc)
-    valid = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc").isNotNull() & xml_single_root(F.col("body"))
+    valid = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc").isNotNull() & xml_well_formed(F.col("body"))
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 

@@ -16,6 +16,7 @@ overwritten while it is being read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,6 +230,43 @@ def upsert_readings_by_id_job(spark: SparkSession, data_dir: str, load_date=EXAM
     return target.read()
 
 
+def backfill_date_range(clean: DataFrame, target: VersionedTable, from_date, to_date) -> int:
+    """Replace the target's rows dated ``from_date`` to ``to_date`` (inclusive) by the clean rows of these dates.
+
+    Clean rows equal in every column are added once; rows outside the range stay as
+    they are. The result is published as a new version, so an interrupted run
+    changes nothing and a second run gives the same table.
+    """
+    inside = F.col("noted_date").between(F.lit(as_date(from_date)), F.lit(as_date(to_date)))
+    kept = target.read().filter(~F.coalesce(inside, F.lit(False)))
+    new = distinct_rows(clean.select(*READING_COLUMNS).filter(inside))
+    return target.replace(kept.unionByName(new), note=f"backfill {from_date} to {to_date}")
+
+
+def backfill_date_range_job(spark: SparkSession, data_dir: str, from_date="2018-09-01", to_date="2018-09-30") -> DataFrame:
+    """The incremental target after one past month was reloaded from the clean readings."""
+    out = work_dir(spark, "backfill_date_range")
+    target = increment_table(spark, f"{out}/increment")
+    import_stored_increment(read_table(spark, data_dir, "increment_store"), target, repair=False)
+    backfill_date_range(clean_table(spark, data_dir, out), target, from_date, to_date)
+    return target.read()
+
+
+def scheduled_load(spark: SparkSession, data_dir: str, target_dir: str, load_date=None, today: dt.date | None = None) -> VersionedTable:
+    """One scheduled run on targets that last between runs, kept under ``target_dir``.
+
+    Transforms the readings (with the hottest and coldest tables, in a new folder for
+    the run), replaces the history, and adds the clean readings since ``load_date``
+    (default: the day before ``today``) to the incremental target. Repeating a run
+    adds nothing. Returns the incremental target.
+    """
+    clean = clean_table(spark, data_dir, f"{target_dir}/runs/{uuid.uuid4().hex}", rankings=True)
+    load_full_history(clean, history_table(spark, f"{target_dir}/history"))
+    target = increment_table(spark, f"{target_dir}/increment")
+    load_incremental(clean, target, load_date, today)
+    return target
+
+
 def resolve_load_dates(requests: DataFrame) -> DataFrame:
     """Cutoff and validity of each load request."""
     cutoff = resolve_cutoff("load_date", "requested_at")
@@ -321,6 +359,13 @@ UNION
 SELECT * FROM clean WHERE noted_date >= DATE '2018-11-01'
 """
 
+BACKFILL_DATE_RANGE_SQL = f"""
+WITH {_CLEAN_SQL}
+SELECT * FROM stored WHERE NOT noted_date BETWEEN DATE '2018-09-01' AND DATE '2018-09-30'
+UNION ALL
+SELECT DISTINCT * FROM clean WHERE noted_date BETWEEN DATE '2018-09-01' AND DATE '2018-09-30'
+"""
+
 REPAIR_INCREMENT_STORE_SQL = f"""
 WITH {_CLEAN_SQL}
 SELECT DISTINCT * FROM stored

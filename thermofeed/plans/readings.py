@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermofeed.functions.dates import normalize_noted_date, parse_day_first, to_day
@@ -276,6 +276,37 @@ def sample_readings_by_room_job(spark: SparkSession, data_dir: str) -> DataFrame
     return bernoulli_sample(raw, SAMPLE_FRACTION, seed=20181101, strata="room_id")
 
 
+def outdoor_temp_at_indoor_readings(raw: DataFrame) -> DataFrame:
+    """Each indoor reading with the latest outdoor temperature of its room at that time.
+
+    Readings are matched within a room's day; what a day starts with comes from a table
+    of one row per room and day. So no room is sorted whole in one task.
+    """
+    timed = raw.filter(F.col("room_id").isNotNull() & F.col("temp").isNotNull()) \
+        .withColumn("noted_at", parse_day_first("noted_date")).filter(F.col("noted_at").isNotNull()) \
+        .withColumn("day", F.to_date("noted_at"))
+    outdoor = timed.filter(F.col("out_in") == OUTDOOR).groupBy("room_id", "day", "noted_at").agg(F.avg("temp").alias("outdoor_temp"))
+    latest = F.struct(F.col("noted_at").alias("outdoor_at"), "outdoor_temp")
+    indoor = timed.filter(F.col("out_in") == INDOOR).select("room_id", "day", "noted_at", F.struct("id", "temp").alias("reading"),
+                                                             F.lit(None).cast("struct<outdoor_at:timestamp_ntz,outdoor_temp:double>").alias("latest"))
+    both = indoor.unionByName(outdoor.select("room_id", "day", "noted_at", F.lit(None).cast(indoor.schema["reading"].dataType).alias("reading"),
+                                             latest.alias("latest")))
+    # An outdoor reading of the same minute comes first.
+    within = Window.partitionBy("room_id", "day").orderBy("noted_at", F.col("reading").isNotNull())
+    earlier = Window.partitionBy("room_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = both.groupBy("room_id", "day").agg(F.max("latest").alias("last")) \
+        .select("room_id", "day", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    matched = both.withColumn("latest", F.last("latest", ignorenulls=True).over(within)).filter(F.col("reading").isNotNull()) \
+        .join(starts, ["room_id", "day"]).withColumn("latest", F.coalesce("latest", "before"))
+    return matched.select("reading.id", "room_id", "noted_at", "reading.temp", "latest.outdoor_at", "latest.outdoor_temp",
+                          (F.col("latest.outdoor_temp") - F.col("reading.temp")).alias("gap"))
+
+
+def outdoor_temp_at_indoor_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indoor readings beside the room's latest outdoor temperature."""
+    return outdoor_temp_at_indoor_readings(read_readings(spark, data_dir))
+
+
 # -- expected results as DuckDB SQL (tables registered as views under their names) --
 
 # Readings with the day-first time reduced to a date.
@@ -394,3 +425,13 @@ GROUP BY noted_date
 """
 
 TEMPERATURE_HISTOGRAM_SQL = "SELECT out_in, temp, count(*) AS readings FROM iot_readings GROUP BY ALL"
+
+OUTDOOR_TEMP_AT_INDOOR_READINGS_SQL = """
+WITH timed AS (
+  SELECT id, room_id, strptime(noted_date, '%d-%m-%Y %H:%M') AS noted_at, temp, out_in
+  FROM iot_readings WHERE room_id IS NOT NULL AND temp IS NOT NULL AND noted_date IS NOT NULL),
+outdoor AS (SELECT room_id, noted_at AS outdoor_at, avg(temp) AS outdoor_temp FROM timed WHERE out_in = 'Out' GROUP BY ALL)
+SELECT i.id, i.room_id, i.noted_at, i.temp, o.outdoor_at, o.outdoor_temp, o.outdoor_temp - i.temp AS gap
+FROM (SELECT * FROM timed WHERE out_in = 'In') i
+ASOF LEFT JOIN outdoor o ON i.room_id = o.room_id AND i.noted_at >= o.outdoor_at
+"""

@@ -6,11 +6,12 @@ very large document is parsed by one task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermofeed.functions.text import rstrip_space, strip_space
+from thermofeed.functions.text import strip_space
 
 CORRUPT = "_corrupt_record"
 
@@ -48,8 +49,21 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
 
 
 def json_parse(body: Column, schema: T.StructType) -> Column:
-    """Parse strict JSON into ``schema``; malformed text sets the corrupt-record field."""
-    return F.from_json(body, with_corrupt_field(schema), STRICT_JSON_OPTIONS)
+    """Parse one strict JSON value into ``schema``; malformed text sets the corrupt-record field.
+
+    Spark's parser stops after the first value. Read as the only element of an
+    array, text after it either breaks the array or makes a second element.
+    """
+    wrapped = with_corrupt_field(T.StructType([T.StructField("only", T.ArrayType(schema))]))
+    text = F.concat(F.lit('{"only":['), body, F.lit("]}"))
+
+    def unwrap(parsed: Column) -> Column:
+        one = F.get(parsed["only"], 0)
+        broken = parsed[CORRUPT].isNotNull() | (F.coalesce(F.size(parsed["only"]), F.lit(0)) != 1)
+        return F.struct(*[one[f].alias(f) for f in schema.fieldNames()], F.when(broken, body).alias(CORRUPT))
+
+    # Inside one expression the parsed value is named once, so it is parsed once.
+    return F.get(F.transform(F.array(F.from_json(text, wrapped, STRICT_JSON_OPTIONS)), unwrap), 0)
 
 
 def json_object_shape(body: Column) -> Column:
@@ -63,15 +77,25 @@ def xml_parse(body: Column, schema: T.StructType) -> Column:
     return F.from_xml(body, with_corrupt_field(schema), RAW_XML_OPTIONS)
 
 
-# The root element name, after an optional declaration, comments and white space.
-XML_ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*<([A-Za-z_][-A-Za-z0-9_.:]*)"
+def xml_well_formed(body: Column) -> Column:
+    """True when the whole text is one well-formed XML document.
+
+    Spark's parser only reads up to the end of the root element and has no check of its
+    own for the rest, so the text runs through a standard parser, in Arrow batches.
+    """
+    @F.pandas_udf("boolean")
+    def well_formed(bodies: pd.Series) -> pd.Series:
+        from xml.parsers import expat
+
+        def check(text: str | None) -> bool:
+            if text is None:
+                return False
+            try:
+                expat.ParserCreate("utf-8").Parse(text.encode("utf-8"), True)
+            except expat.ExpatError:
+                return False
+            return True
 
+        return bodies.map(check).astype(bool)
 
-def xml_single_root(body: Column) -> Column:
-    """True when nothing but white space or comments follows the root element."""
-    root = F.regexp_extract(body, XML_ROOT_PATTERN, 1)
-    tail = F.regexp_replace(rstrip_space(body), r"(\s*<!--(?:[^-]|-[^-])*-->)+$", "")
-    tail = F.regexp_replace(tail, r"\s+>$", ">")
-    closes_root = tail.endswith(F.concat(F.lit("</"), root, F.lit(">")))
-    only_root = tail.endswith("/>") & ~tail.contains("</")
-    return (root != "") & (closes_root | only_root)
+    return well_formed(body)

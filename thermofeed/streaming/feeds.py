@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermofeed.operators.joins import materialize
 from thermofeed.plans.feeds import invalid_documents, parse_pet_documents, pet_rows
 from thermofeed.session import work_dir
 from thermofeed.sources.exports import export_rows, parse_export_files, reject_reason
@@ -41,7 +42,7 @@ PET_ROWS = T.StructType([
 def ingest_export_batch(out: str):
     """A micro-batch handler that validates, loads and quarantines export files."""
     def handle(files: DataFrame, batch_id: int) -> None:
-        parsed = parse_export_files(files)
+        parsed = materialize(parse_export_files(files))  # once for all outputs
         rejected = parsed.filter(F.col("reject_code") != 0).select(
             "export_id", "file_name", reject_reason(F.col("reject_code")).alias("reason"), "body")
         write_batch({"rows": export_rows(parsed), "quarantine": rejected,
@@ -52,7 +53,7 @@ def ingest_export_batch(out: str):
 def flatten_pet_batch(out: str):
     """A micro-batch handler that flattens pet documents and quarantines invalid ones."""
     def handle(docs: DataFrame, batch_id: int) -> None:
-        parsed = parse_pet_documents(docs)
+        parsed = materialize(parse_pet_documents(docs))  # once for both outputs
         write_batch({"pets": pet_rows(parsed),
                      "quarantine": invalid_documents(parsed, ["doc_id", "source_url", "body"])},
                     f"{out}/batches", batch_id)
