@@ -282,7 +282,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_toxic: int = 2000,
             for label, most in ((1, sample_toxic), (0, sample_clean))]
     rows = (docs.select("doc_id", text_of(docs).cast("binary").alias("content")).join(F.broadcast(part[0].unionByName(part[1])), "doc_id")
             .select("doc_id", "toxic", "content").collect())
-    rows.sort(key=lambda r: (hash(int(r[0])) % 1_000_003, r[0], r[1], bytes(r[2])))
+    rows.sort(key=lambda r: (int(r[0]) * 7919 % 1_000_003, r[0], r[1], len(r[2])))
     return fit_model([np.frombuffer(r[2], np.uint8) for r in rows], np.array([r[1] for r in rows], np.int64), share)
 
 
