@@ -14,7 +14,7 @@ from ..sources.tables import read_table
 from .decontamination import benchmark_matches
 from .mixing import plan_mix
 from .passage_dedup import remove_repeated_passages
-from .personal_data import find_personal_data
+from .personal_data import KINDS, find_personal_data
 from .sharding import plan_shards
 from .simhash import near_duplicate_groups
 from .substring_dedup import remove_repeated_bytes
@@ -59,9 +59,10 @@ def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[number_of(kind) for kind in KINDS], F.sha2(listed("fixed"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
