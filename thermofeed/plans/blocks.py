@@ -121,10 +121,15 @@ def parse_iso_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean readings with Spark's CSV writer and return the written text lines."""
+    """Write the clean readings with Spark's CSV writer and return the written text lines, the header once.
+
+    Every part file has a header of its own, so their number says nothing about the rows.
+    """
     out = work_dir(spark, "csv_sink")
     csv_sink(transform_readings(read_readings(spark, data_dir)).clean.select(*READING_COLUMNS), f"{out}/clean")
-    return spark.read.text(f"{out}/clean").withColumnRenamed("value", "line")
+    header = ",".join(READING_COLUMNS)
+    lines = spark.read.text(f"{out}/clean").withColumnRenamed("value", "line")
+    return spark.range(1).select(F.lit(header).alias("line")).unionByName(lines.filter(F.col("line") != header))
 
 
 def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "enforceSchema": "false",
+    "multiLine": "true",  # a quoted field may hold line breaks; each file is then read by one task
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",

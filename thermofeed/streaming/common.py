@@ -98,7 +98,11 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
 
 def read_latest_batch(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """Output ``name`` of the newest batch (for complete results rewritten every batch)."""
-    batches = committed_batches(spark, root)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{batches[-1][1]}/{name}")
+    try:
+        newest = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_batches") \
+            .agg(F.min(F.struct(-F.col("batch_id"), "path")).alias("newest")).first()["newest"]
+    except Exception as exc:  # no batch has been recorded yet
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    return spark.read.schema(schema).parquet(f"{newest['path']}/{name}")

@@ -136,6 +136,9 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def _run_complete(spark: SparkSession, name: str, stream: DataFrame, schema: T.StructType) -> DataFrame:
     return complete_to_folder(spark, stream, work_dir(spark, name), schema)
 
@@ -147,9 +150,18 @@ def stream_hourly_room_temps_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_sensor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per room, runs of readings without a gap of an hour or more."""
-    return _run_complete(spark, "stream_sensor_sessions", sensor_sessions(reading_stream(spark, data_dir)),
-                         SESSION_SCHEMA)
+    """Per room, runs of readings without a gap of an hour or more.
+
+    Sessions are merged before they are shuffled, so a room with many readings
+    sends a few sessions from each task instead of all its readings.
+    """
+    before = spark.conf.get(MERGE_SESSIONS_EARLY)
+    spark.conf.set(MERGE_SESSIONS_EARLY, "true")
+    try:
+        return _run_complete(spark, "stream_sensor_sessions", sensor_sessions(reading_stream(spark, data_dir)),
+                             SESSION_SCHEMA)
+    finally:
+        spark.conf.set(MERGE_SESSIONS_EARLY, before)
 
 
 LATE_WATERMARK = "6 hours"
