@@ -5,8 +5,10 @@ import re
 import tempfile
 
 import numpy as np
+import pytest
 import xxhash
 
+from thermofeed.llm import simhash
 from thermofeed.llm.components import connected_components
 from thermofeed.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 
@@ -57,8 +59,10 @@ def test_groups_match_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id - 10 for r in kept.collect()) == sorted(set(want))
 
 
-def test_links_connect_every_close_pair(spark):
+@pytest.mark.parametrize("together", [simhash.COMPARED_TOGETHER, 4])
+def test_links_connect_every_close_pair(spark, monkeypatch, together):
     """Random walks in fingerprint space: many neighbours at each distance."""
+    monkeypatch.setattr(simhash, "COMPARED_TOGETHER", together)
     rnd = random.Random(8)
     prints = set()
     for _ in range(30):
@@ -69,7 +73,7 @@ def test_links_connect_every_close_pair(spark):
                 p ^= 1 << b
     prints = sorted(prints)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    links = close_pairs(spark.createDataFrame([(x,) for x in signed], "fingerprint long")).collect()
+    links = close_pairs(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), tempfile.mkdtemp() + "/w").collect()
     at = {x: i for i, x in enumerate(signed)}
     found = [(at[r.a], at[r.b]) for r in links]
     assert all((prints[i] ^ prints[j]).bit_count() <= 4 for i, j in found)

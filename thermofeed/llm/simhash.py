@@ -24,6 +24,8 @@ SEGMENTS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Shingles whose bits are counted at a time.
 COUNTED_TOGETHER = 50_000
+# Fingerprints of one key that are compared in one task; a key with more is split.
+COMPARED_TOGETHER = 20_000
 
 
 def fingerprint(text: bytes, words_in_shingle: int = 4) -> int:
@@ -102,11 +104,12 @@ def _linked(prints: np.ndarray, start: int, distance: int) -> list[tuple[int, in
     return links
 
 
-def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
+def close_pairs(prints: DataFrame, folder: str, distance: int = 4) -> DataFrame:
     """Links (a, b) between distinct fingerprints (column fingerprint) of at most ``distance`` differing bits.
 
     Not every close pair is listed, but every two fingerprints that close pairs connect
-    are connected by the listed ones.
+    are connected by the listed ones. The fingerprints of a crowded key are cut into chunks, and
+    each two chunks meet in a task of their own.
     """
     if not 0 <= distance <= 4:
         raise ValueError("segments are cut for at most 4 differing bits")
@@ -124,8 +127,11 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
     def link(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        def pairs(keys: np.ndarray, prints: np.ndarray):
-            bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+        def starts(keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+            return np.flatnonzero((keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1])) + 1
+
+        def pairs(keys: np.ndarray, parts: np.ndarray, prints: np.ndarray):
+            bounds = np.concatenate(([0], starts(keys, parts), [len(keys)]))
             sizes = np.diff(bounds)
             two = bounds[:-1][sizes == 2]
             near = _close(prints[two], prints[two + 1], (keys[two] >> 36).astype(np.int64), distance)
@@ -140,20 +146,26 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
                 a, b = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b))), axis=1)
             return pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-        # Rows come sorted by key; the last key of a batch may go on in the next.
-        keys, prints = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        # Rows come sorted by key and part; the last group of a batch may go on in the next.
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
         for batch in batches:
-            keys = np.concatenate((keys, batch.column(0).to_numpy()))
-            prints = np.concatenate((prints, batch.column(1).to_numpy().view(np.uint64)))
-            if len(keys) and keys[0] != keys[-1]:
-                whole = int(np.searchsorted(keys, keys[-1]))
-                yield pairs(keys[:whole], prints[:whole])
-                keys, prints = keys[whole:], prints[whole:]
-        if len(keys):
-            yield pairs(keys, prints)
-
-    dealt = prints.mapInArrow(deal, "key long, fingerprint long").repartition("key").sortWithinPartitions("key")
-    return dealt.mapInArrow(link, "a long, b long").distinct()
+            new = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64))
+            held = tuple(np.concatenate(x) for x in zip(held, new))
+            if len(found := starts(*held[:2])):
+                yield pairs(*(x[:found[-1]] for x in held))
+                held = tuple(x[found[-1]:] for x in held)
+        if len(held[0]):
+            yield pairs(*held)
+
+    dealt = prints.mapInArrow(deal, "key long, fingerprint long")
+    crowded = stored(dealt.groupBy("key").count().filter(F.col("count") > COMPARED_TOGETHER).select(
+        "key", F.ceil(F.col("count") * 2 / COMPARED_TOGETHER).alias("chunks")), folder, "crowded")
+    chunk = F.pmod(F.xxhash64("fingerprint"), F.col("chunks"))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1),
+                           lambda other: F.least(chunk, other) * F.col("chunks") + F.greatest(chunk, other))
+    parts = F.when(F.col("chunks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(meetings)
+    met = dealt.join(crowded, "key", "left").select("key", F.explode(parts).alias("part"), "fingerprint")
+    return met.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(link, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, folder: str, words_in_shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -168,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, folder: str, words_in_shingle: int =
     """
     prints = stored(fingerprints(docs, words_in_shingle), folder, "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), folder, "distinct")
-    roots = connected_components(close_pairs(distinct.select("fingerprint"), distance), folder)
+    roots = connected_components(close_pairs(distinct.select("fingerprint"), folder, distance), folder)
     roots = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     named = roots.groupBy("root").agg(F.min("least").alias("component_id"))
