@@ -3,9 +3,10 @@
 import pytest
 
 from tests.compare import assert_same
-from thermofeed.plans import exports, loads, readings
+from thermofeed.plans import blocks, exports, loads, readings
 
 CASES = {
+    "filter_since_date": (blocks.filter_since_date_job, loads.INCREMENT_CANDIDATES_SQL),
     "outdoor_temp_at_indoor_readings": (readings.outdoor_temp_at_indoor_readings_job, readings.OUTDOOR_TEMP_AT_INDOOR_READINGS_SQL),
     "backfill_date_range": (loads.backfill_date_range_job, loads.BACKFILL_DATE_RANGE_SQL),
     "export_duplicate_files": (exports.export_duplicate_files_job, exports.EXPORT_DUPLICATE_FILES_SQL),
