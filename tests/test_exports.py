@@ -138,3 +138,24 @@ def test_csv_scan_binds_by_header_and_maps_null_tokens(spark):
     wrong = T.StructType([schema.fields[1], schema.fields[0], schema.fields[2]])
     with pytest.raises(Exception):
         csv_scan(spark, folder, wrong).collect()
+
+
+def test_quoted_fields_may_hold_line_breaks(spark):
+    from thermofeed.sources.exports import export_report, export_rows, parse_export_files
+
+    header = "id,room_id/id,noted_date,temp,out/in"
+    bodies = [header + '\r\na,"Room ""1"",\r\nannex",01-01-2018 00:00,20,In\r\n\r\n"b\n",R,,,Out',
+              header + '\nc,an " open quote,01-01-2018 00:00,20,In\nd,R,,,In\n']
+    parsed = parse_export_files(_files(spark, bodies))
+    assert sorted(tuple(r) for r in export_rows(parsed.filter("export_id = 1")).collect()) == [
+        (1, "a", 'Room "1",\r\nannex', "01-01-2018 00:00", 20, "In"), (1, "b\n", "R", None, None, "Out")]
+    assert {r.export_id: r.data_lines for r in export_report(parsed).collect()} == {1: 2, 2: 2}
+
+
+def test_csv_text_replaces_its_target(spark):
+    from thermofeed.sources.csv import write_csv_text
+
+    root = tempfile.mkdtemp(prefix="csv-")
+    for name in ("first", "second"):
+        target = write_csv_text(csv_lines(spark.createDataFrame([(name,)], "a string")), root)
+    assert sorted(r.line for r in target.read().collect()) == ["a", "second"]

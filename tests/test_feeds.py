@@ -86,6 +86,29 @@ def test_any_depth_direct_foods_agree(spark, data_dir):
     assert renumbered.exceptAll(direct).count() == 0 and direct.exceptAll(renumbered).count() == 0
 
 
+def test_foods_at_any_depth_match_a_tree_walk(spark, data_dir):
+    def walk(node, depth, found):
+        for child in node:
+            if child.tag == "food":
+                found.append((depth > 0, child.findtext("name")))
+            walk(child, depth + 1, found)
+        return found
+
+    # Made up for the test: deep nesting, and a text longer than one piece given to the parser.
+    deep = "<m><x/><food><name>a</name><food><name>b</name></food><carb>1</carb></food><s><s><food/></s></s></m>"
+    bodies = [deep, "<m>" + "<food><name>n</name></food><pad>%s</pad>" % ("p" * 70_000) * 3 + "</m>", deep[:-4], "<food><food/></food>"]
+    docs = _feed(spark, bodies).unionByName(
+        spark.read.parquet(f"{data_dir}/nutrition_feeds.parquet").selectExpr("doc_id + 1000 AS doc_id", "source_url", "fetched_at", "body"))
+    want = []
+    for doc_id, body in [(r.doc_id, r.body) for r in docs.select("doc_id", "body").collect()]:
+        try:
+            want += [(doc_id, i, *food) for i, food in enumerate(walk(ET.fromstring(body), 0, []))]
+        except ET.ParseError:
+            pass
+    got = [(r.doc_id, r.food_index, r.nested, r.name) for r in feeds.all_food_rows(docs).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
 def _feed(spark, bodies):
     rows = [(i + 1, "https://example.test/doc", None, b) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, "doc_id bigint, source_url string, fetched_at timestamp, body string")

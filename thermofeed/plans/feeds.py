@@ -334,6 +334,12 @@ _FOOD_PATHS = {
 }
 
 
+# Characters of a document given to the XML parser at a time.
+PIECE_CHARS = 65_536
+# Food rows after which a task hands on what it has.
+ROWS_TOGETHER = 5_000
+
+
 def _food_values(food) -> list:
     out = []
     for col in NUTRITION_VALUE_COLUMNS:
@@ -351,27 +357,36 @@ def _food_values(food) -> list:
 def _foods_of_document(doc_id: int, body: str) -> list[tuple]:
     """Every food element of one document in document order; [] when malformed.
 
-    The document is read as a stream of element events; a food is extracted
-    when its end tag arrives and then released.
+    The text is fed in pieces. A food is read when its end tag arrives, and
+    elements that no open food needs are released at once.
     """
     import xml.etree.ElementTree as ET
 
     parser = ET.XMLPullParser(events=("start", "end"))
-    rows, stack, index = [], [], 0
-    try:
-        parser.feed(body)
-        parser.close()
+    rows, stack, index, open_foods = [], [], 0, 0
+
+    def take_events() -> None:
+        nonlocal index, open_foods
         for event, el in parser.read_events():
             if event == "start":
-                if el.tag == "food" and stack:
-                    stack.append((el, index, len(stack) > 1))
-                    index += 1
-                else:
-                    stack.append((el, None, None))
+                counted = el.tag == "food" and bool(stack)
+                stack.append((el, index if counted else None))
+                index += counted
+                open_foods += counted
                 continue
-            node, food_index, nested = stack.pop()
+            _, food_index = stack.pop()
             if food_index is not None:
-                rows.append((doc_id, food_index, nested, *_food_values(node)))
+                rows.append((doc_id, food_index, len(stack) > 1, *_food_values(el)))
+                open_foods -= 1
+            if not open_foods and stack:
+                stack[-1][0].clear()
+
+    try:
+        for start in range(0, len(body), PIECE_CHARS):
+            parser.feed(body[start:start + PIECE_CHARS])
+            take_events()
+        parser.close()
+        take_events()
     except ET.ParseError:
         return []
     return sorted(rows, key=lambda r: r[1])
@@ -382,7 +397,12 @@ def _foods_in_batches(batches):
 
     cols = ALL_FOODS_SCHEMA.fieldNames()
     for pdf in batches:
-        rows = [r for doc_id, body in zip(pdf["doc_id"], pdf["body"]) for r in _foods_of_document(int(doc_id), body)]
+        rows = []
+        for doc_id, body in zip(pdf["doc_id"], pdf["body"]):
+            rows += _foods_of_document(int(doc_id), body or "")
+            if len(rows) >= ROWS_TOGETHER:
+                yield pd.DataFrame(rows, columns=cols)
+                rows = []
         yield pd.DataFrame(rows, columns=cols)
 
 

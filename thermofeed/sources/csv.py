@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermofeed.sources.store import VersionedTable
+
 # Options for Spark's CSV writer that give the conventions above.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -28,7 +30,6 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "enforceSchema": "false",
-    "multiLine": "true",  # a quoted field may hold line breaks; each file is then read by one task
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -41,14 +42,15 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+             null_tokens: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """Read CSV files binding columns by header name.
 
     With a schema, a header that does not match fails instead of binding by
     position; without one, types are inferred. ``null_tokens`` (such as
-    ``NA``) are turned into nulls after reading.
+    ``NA``) are turned into nulls after reading. With ``multi_line`` a quoted
+    field may hold line breaks, and each file is read by one task.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=str(multi_line).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -82,10 +84,14 @@ def csv_lines(df: DataFrame, header_names: list[str] | None = None) -> DataFrame
     return header.unionByName(data)
 
 
-def write_csv_text(lines: DataFrame, path: str) -> None:
-    """Write ``csv_lines`` output as text part files.
+def write_csv_text(lines: DataFrame, root: str) -> VersionedTable:
+    """Publish ``csv_lines`` output as text part files, in place of what ``root`` held before.
 
-    The header row comes first in the union, so it lands in the first part
-    file and the part files concatenated in name order form one CSV file.
+    Readers see the earlier files until the new ones are complete. The header
+    row comes first in the union, so it lands in the first part file and the
+    part files concatenated in name order form one CSV file.
     """
-    lines.select("line").write.mode("errorifexists").text(path)
+    target = VersionedTable(lines.sparkSession, root, T.StructType([T.StructField("line", T.StringType())]),
+                            partition_by=None, file_format="text")
+    target.replace(lines, note="write CSV")
+    return target

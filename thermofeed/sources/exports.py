@@ -5,8 +5,8 @@ so checking a file needs no shuffle: a file is accepted or rejected as a
 whole in the task that reads it, and only accepted files are exploded into
 reading rows.
 
-Format: comma separated, ``"`` quoting with doubled quotes inside, LF or CRLF
-line ends, empty lines ignored. The first line is the header and binds
+Format: comma separated, ``"`` quoting with doubled quotes inside (a quoted field
+may hold line breaks), LF or CRLF line ends, empty lines ignored. The first line is the header and binds
 columns by name in any order; extra columns are dropped. Empty fields and
 ``NA`` are null.
 """
@@ -21,7 +21,8 @@ from thermofeed.schemas import EXPORT_HEADER_NAMES
 
 # A comma outside double quotes: followed by an even number of quotes.
 FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-LINE_BREAK = "\r?\n"
+# A record: text up to a line break outside quotes. A quote that is never closed is text.
+RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 NULL_TOKENS = ("", "NA")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -71,7 +72,7 @@ def parse_export_files(files: DataFrame, body_col: str = "body") -> DataFrame:
     ``reject_code`` is 0 for an accepted file, else 1 + the index of the
     first failing check in REJECT_REASONS (see ``reject_reason``).
     """
-    all_lines = F.filter(F.split(F.col(body_col), LINE_BREAK), lambda l: l != "")
+    all_lines = F.regexp_extract_all(F.col(body_col), F.lit(RECORD), F.lit(0))
     df = files.withColumn("_all", all_lines)
     header = split_fields(F.get(F.col("_all"), 0))
     df = df.withColumn("_header", header)

@@ -36,11 +36,12 @@ COMMIT_SCHEMA = T.StructType([
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: str | None = "noted_date"):
+                 partition_by: str | None = "noted_date", file_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.file_format = file_format
         self._version: tuple[int, str] | None = None
 
     @property
@@ -77,7 +78,7 @@ class VersionedTable:
         current = self._current()
         if current is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(current[1])
+        df = self.spark.read.schema(self.schema).format(self.file_format).load(current[1])
         return df.select(*self.schema.fieldNames())
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
@@ -88,7 +89,7 @@ class VersionedTable:
             # tasks, while adaptive execution splits a date that is too large.
             df = df.hint("rebalance", self.partition_by)
             writer = df.write.mode(mode).partitionBy(self.partition_by)
-        writer.parquet(path)
+        writer.format(self.file_format).save(path)
 
     def _commit(self, version: int, path: str, note: str) -> None:
         row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
