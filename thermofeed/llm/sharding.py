@@ -30,14 +30,11 @@ def plan_shards(docs: DataFrame, folder: str, shards: int = 24) -> DataFrame:
     sizes = stored(docs.select(row_key(docs).alias("row_key"), "doc_id", (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), folder, "sizes")
     placed = with_running_totals(sizes, [], ["text_hash", "row_key"], "size", folder)
-    total = sizes.agg(F.sum("size").alias("total"))
-    cut = placed.crossJoin(F.broadcast(total)).withColumn(  # one row: the total
-        "shard", F.floor(F.col("before").cast("decimal(30,0)") * shards / F.col("total")).cast("int"))
-    cut = stored(cut, folder, "cut")
+    total = F.lit(sizes.agg(F.sum("size")).first()[0] or 1)
+    cut = stored(placed.withColumn("shard", F.floor(F.col("before").cast("decimal(30,0)") * shards / total).cast("int")), folder, "cut")
     # A cut parts one group at most, so this table has fewer rows than there are shards.
-    parted = (cut.groupBy("text_hash").agg(F.min("shard").alias("moved_to"), F.max("shard").alias("last"), F.sum("size").alias("bytes"),
-                                           F.first("total").alias("total"))
-              .filter((F.col("moved_to") < F.col("last")) & (F.col("bytes") * shards <= F.col("total") * MOVED_SHARE))
+    parted = (cut.groupBy("text_hash").agg(F.min("shard").alias("moved_to"), F.max("shard").alias("last"), F.sum("size").alias("bytes"))
+              .filter((F.col("moved_to") < F.col("last")) & (F.col("bytes") * shards <= total * MOVED_SHARE))
               .select("text_hash", "moved_to"))
     whole = cut.join(F.broadcast(parted), "text_hash", "left").withColumn("shard", F.coalesce("moved_to", "shard"))
     first = whole.groupBy("shard").agg(F.min("index").alias("first"))
