@@ -63,7 +63,7 @@ def test_hot_alerts_survive_restart(spark, odd_dir):
 
 def test_hourly_stats_count_late_rows(spark, odd_dir):
     result, batch = _run_twice(spark, odd_dir, sread.hourly_room_stats,
-                               lambda s, out: sread.complete_to_folder(spark, s, out, sread.HOURLY_SCHEMA))
+                               lambda s, out: sread.updates_to_folder(spark, s, out, sread.HOURLY_SCHEMA, sread.HOURLY_KEYS))
     timed = sread.with_event_time(batch).filter(F.col("noted_at").isNotNull())
     want = timed.groupBy("room_id", F.date_trunc("hour", "noted_at").cast("timestamp_ntz").alias("window_start")) \
         .agg(F.count(F.lit(1)).alias("readings"), F.min("temp"), F.max("temp"))
@@ -71,6 +71,30 @@ def test_hourly_stats_count_late_rows(spark, odd_dir):
     assert _rows(got) == _rows(want)
 
 
+def test_a_small_batch_publishes_only_the_hours_it_changed(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    # Made-up readings: a day of one room, then one more reading of its third hour.
+    for part, rows in enumerate(([(f"a{h}", "R", f"1-7-2018 {h}:10", 20, "In") for h in range(24)],
+                                 [("b", "R", "1-7-2018 2:40", 30, "In")])):
+        spark.createDataFrame(rows, RAW_READINGS).coalesce(1).write.mode("append").parquet(src)
+        result = sread.updates_to_folder(spark, sread.hourly_room_stats(file_stream(spark, src, RAW_READINGS)), out,
+                                         sread.HOURLY_SCHEMA, sread.HOURLY_KEYS)
+        written = spark.read.parquet(f"{out}/result/result").groupBy("batch_id").count().collect()
+        assert {r.batch_id: r["count"] for r in written} == ({0: 24} if part == 0 else {0: 24, 1: 1})
+    hours = {r.window_start.hour: (r.readings, r.max_temp, r.avg_temp) for r in result.collect()}
+    assert hours == {h: (1, 20, 20.0) for h in range(24)} | {2: (2, 30, 25.0)}
+
+
+def test_a_replayed_export_batch_leaves_the_reading_table_unchanged(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="out-")
+    files = spark.read.parquet(f"{odd_dir}/iot_exports.parquet").limit(20)
+    tables = []
+    for _ in range(2):
+        sfeeds.ingest_export_batch(out)(files, 0)
+        tables.append(_rows(sfeeds.read_batches(spark, f"{out}/tables", "readings", sfeeds.EXPORT_ROWS)))
+    assert tables[0] and tables[0] == tables[1]
+
+
 def _sessions_brute(rows, gap_s=3600):
     by_room = {}
     for room, ts in rows:
@@ -108,7 +132,7 @@ def test_export_stream_loads_each_file_once(spark, odd_dir):
     sfeeds.stream_ingest_exports(spark, src, out)
     pq.write_table(t.slice(half), f"{src}/part-1.parquet")
     sfeeds.stream_ingest_exports(spark, src, out)
-    got = sfeeds.read_batches(spark, f"{out}/batches", "rows", sfeeds.EXPORT_ROWS)
+    got = sfeeds.read_batches(spark, f"{out}/tables", "readings", sfeeds.EXPORT_ROWS)
     want = export_rows(parse_export_files(spark.read.parquet(src)))
     assert _rows(got) == _rows(want)
 
@@ -123,7 +147,7 @@ def test_pet_stream_flattens_each_document_once(spark, odd_dir):
     sfeeds.stream_flatten_pet_feeds(spark, src, out)
     pq.write_table(t.slice(half), f"{src}/part-1.parquet")
     sfeeds.stream_flatten_pet_feeds(spark, src, out)
-    got = sfeeds.read_batches(spark, f"{out}/batches", "pets", sfeeds.PET_ROWS)
+    got = sfeeds.read_batches(spark, f"{out}/tables", "pets", sfeeds.PET_ROWS)
     assert _rows(got) == _rows(pet_rows(parse_pet_documents(spark.read.parquet(src))))
 
 

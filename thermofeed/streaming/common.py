@@ -55,54 +55,67 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
 
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
 
 def write_batch(outputs: dict[str, DataFrame], root: str, batch_id: int) -> None:
-    """Write one micro-batch's outputs to a new folder, then record it in the batch log.
+    """Append one micro-batch to the tables named in ``outputs``, then record it in the batch log.
 
-    A batch that is run again after a failure writes a folder of its own;
-    readers take one recorded folder per batch id, so the batch counts once
+    Each table is a folder under ``root``, partitioned by batch and attempt. A
+    batch that is run again after a failure adds an attempt of its own;
+    readers take one recorded attempt per batch, so the batch counts once
     and no earlier file is touched.
     """
     spark = next(iter(outputs.values())).sparkSession
-    path = f"{root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex}"
+    attempt = f"a{uuid.uuid4().hex}"  # the letter keeps it from being read as a number
     for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(path).alias("path"),
+        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/batch_id={batch_id}/attempt={attempt}")
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"),
                           F.current_timestamp().alias("committed_at")) \
         .write.mode("append").parquet(f"{root.rstrip('/')}/_batches")
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """One recorded folder per batch id, in batch order (one small row per batch)."""
+def recorded_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    """One recorded attempt per batch (batch_id, attempt); None before the first."""
     try:
         log = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_batches")
-        rows = log.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id").collect()
     except Exception as exc:  # no batch has been recorded yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return []
+            return None
         raise
-    return [(int(r["batch_id"]), r["path"]) for r in rows]
+    return log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def _attempts_of(spark: SparkSession, root: str, name: str, schema: T.StructType, attempts: DataFrame) -> DataFrame:
+    stored = T.StructType([*schema, *BATCH_LOG_SCHEMA[:2]])
+    return spark.read.schema(stored).parquet(f"{root.rstrip('/')}/{name}").join(attempts, ["batch_id", "attempt"], "left_semi")
 
 
 def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Output ``name`` of every recorded batch."""
-    paths = [f"{path}/{name}" for _, path in committed_batches(spark, root)]
-    if not paths:
+    """Table ``name`` over all recorded batches."""
+    attempts = recorded_attempts(spark, root)
+    if attempts is None:
+        return spark.createDataFrame([], schema)
+    return _attempts_of(spark, root, name, schema, attempts).select(*schema.fieldNames())
+
+
+def read_newest_rows(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row of each key in table ``name``, for results that publish only what a batch changed."""
+    attempts = recorded_attempts(spark, root)
+    if attempts is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    rows = _attempts_of(spark, root, name, schema, attempts)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in keys]), "batch_id").alias("newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col("newest").getField(c).alias(c) for c in schema.fieldNames()])
 
 
 def read_latest_batch(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Output ``name`` of the newest batch (for complete results rewritten every batch)."""
-    try:
-        newest = spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/_batches") \
-            .agg(F.min(F.struct(-F.col("batch_id"), "path")).alias("newest")).first()["newest"]
-    except Exception as exc:  # no batch has been recorded yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return spark.read.schema(schema).parquet(f"{newest['path']}/{name}")
+    """Table ``name`` as the newest batch wrote it, for results published whole every batch."""
+    attempts = recorded_attempts(spark, root)
+    newest = attempts and attempts.orderBy(F.col("batch_id").desc()).first()
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(
+        f"{root.rstrip('/')}/{name}/batch_id={newest['batch_id']}/attempt={newest['attempt']}")

@@ -1,9 +1,9 @@
 """Streaming ingestion of export files and pet documents as they land.
 
 Each micro-batch is validated and flattened exactly like the batch jobs;
-accepted rows and quarantined inputs of a batch are written together to a
-new folder that is then recorded in a batch log, so a batch replayed after a
-restart is read once and no file or document is loaded twice.
+accepted rows are appended to the reading (or pet) table and rejected inputs to a
+quarantine. The batch is then recorded in a batch log, so a batch replayed after a
+restart leaves these tables as they were and nothing is loaded twice.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def ingest_export_batch(out: str):
         parsed = materialize(parse_export_files(files))  # once for all outputs
         rejected = parsed.filter(F.col("reject_code") != 0).select(
             "export_id", "file_name", reject_reason(F.col("reject_code")).alias("reason"), "body")
-        write_batch({"rows": export_rows(parsed), "quarantine": rejected,
-                     "processed": files.select("export_id", "file_name")}, f"{out}/batches", batch_id)
+        write_batch({"readings": export_rows(parsed), "quarantine": rejected,
+                     "processed": files.select("export_id", "file_name")}, f"{out}/tables", batch_id)
     return handle
 
 
@@ -56,12 +56,12 @@ def flatten_pet_batch(out: str):
         parsed = materialize(parse_pet_documents(docs))  # once for both outputs
         write_batch({"pets": pet_rows(parsed),
                      "quarantine": invalid_documents(parsed, ["doc_id", "source_url", "body"])},
-                    f"{out}/batches", batch_id)
+                    f"{out}/tables", batch_id)
     return handle
 
 
 def stream_ingest_exports(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None):
-    """Ingest export files landing under ``source``; results and progress live under ``out``."""
+    """Ingest export files landing under ``source``; tables and progress live under ``out``."""
     stream = file_stream(spark, source, EXPORT_FILES, max_files_per_trigger)
     return run_batches(stream, ingest_export_batch(out), f"{out}/checkpoint")
 
@@ -76,11 +76,11 @@ def stream_ingest_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading rows of the accepted export files, ingested as a stream."""
     out = work_dir(spark, "stream_ingest_exports")
     stream_ingest_exports(spark, table_stream_path(data_dir, "iot_exports"), out)
-    return read_batches(spark, f"{out}/batches", "rows", EXPORT_ROWS)
+    return read_batches(spark, f"{out}/tables", "readings", EXPORT_ROWS)
 
 
 def stream_flatten_pet_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened pets of the valid documents, processed as a stream."""
     out = work_dir(spark, "stream_flatten_pet_feeds")
     stream_flatten_pet_feeds(spark, table_stream_path(data_dir, "pet_feeds"), out)
-    return read_batches(spark, f"{out}/batches", "pets", PET_ROWS)
+    return read_batches(spark, f"{out}/tables", "pets", PET_ROWS)

@@ -2,7 +2,8 @@
 
 Event time is the parsed day-first reading time (``noted_at``). Jobs that
 must count late readings however late they are keep their aggregate state
-without a watermark and publish the complete result each batch; the
+without a watermark. Hourly statistics publish the windows that a batch changed,
+sessions (which Spark does not offer in update mode) their complete result. The
 watermarked variant closes hourly windows and drops readings that arrive
 after their window closed.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from thermofeed.functions.dates import parse_day_first
 from thermofeed.schemas import INDOOR, RAW_READINGS, READING_COLUMNS
 from thermofeed.session import work_dir
-from thermofeed.streaming.common import (file_stream, read_latest_batch, run_batches, run_to_files,
+from thermofeed.streaming.common import (file_stream, read_latest_batch, read_newest_rows, run_batches, run_to_files,
                                          table_stream_path, write_batch)
 
 HOT_THRESHOLD = 40
@@ -105,6 +106,14 @@ def complete_to_folder(spark: SparkSession, stream: DataFrame, out: str, schema:
     return read_latest_batch(spark, root, "result", schema)
 
 
+def updates_to_folder(spark: SparkSession, stream: DataFrame, out: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Run an aggregate by ``keys``, publishing only the groups each batch changed; the newest row of a group is its result."""
+    root = f"{out}/result"
+    run_batches(stream, lambda df, batch_id: write_batch({"result": df}, root, batch_id), f"{out}/checkpoint",
+                mode="update")
+    return read_newest_rows(spark, root, "result", schema, keys)
+
+
 def _run_append(spark: SparkSession, name: str, stream: DataFrame) -> DataFrame:
     return append_to_folder(spark, stream, work_dir(spark, name))
 
@@ -130,6 +139,7 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("min_temp", T.LongType()), T.StructField("max_temp", T.LongType()),
     T.StructField("avg_temp", T.DoubleType()),
 ])
+HOURLY_KEYS = ["room_id", "window_start"]
 SESSION_SCHEMA = T.StructType([
     T.StructField("room_id", T.StringType()), T.StructField("session_start", T.TimestampNTZType()),
     T.StructField("session_end", T.TimestampNTZType()), T.StructField("readings", T.LongType()),
@@ -139,14 +149,10 @@ SESSION_SCHEMA = T.StructType([
 MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def _run_complete(spark: SparkSession, name: str, stream: DataFrame, schema: T.StructType) -> DataFrame:
-    return complete_to_folder(spark, stream, work_dir(spark, name), schema)
-
-
 def stream_hourly_room_temps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per room over the stream, late readings included."""
-    return _run_complete(spark, "stream_hourly_room_temps", hourly_room_stats(reading_stream(spark, data_dir)),
-                         HOURLY_SCHEMA)
+    return updates_to_folder(spark, hourly_room_stats(reading_stream(spark, data_dir)),
+                             work_dir(spark, "stream_hourly_room_temps"), HOURLY_SCHEMA, HOURLY_KEYS)
 
 
 def stream_sensor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +164,8 @@ def stream_sensor_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     before = spark.conf.get(MERGE_SESSIONS_EARLY)
     spark.conf.set(MERGE_SESSIONS_EARLY, "true")
     try:
-        return _run_complete(spark, "stream_sensor_sessions", sensor_sessions(reading_stream(spark, data_dir)),
-                             SESSION_SCHEMA)
+        return complete_to_folder(spark, sensor_sessions(reading_stream(spark, data_dir)),
+                                  work_dir(spark, "stream_sensor_sessions"), SESSION_SCHEMA)
     finally:
         spark.conf.set(MERGE_SESSIONS_EARLY, before)
 
