@@ -66,7 +66,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     marks what a model is trained on, the assistant's texts. ``parse`` recovers the turns
     from ``formatted``, ``unescape`` the texts from ``segments``.
 
-    Turns are in order of turn, then role and text; null texts and roles count as
+    Turns are in order of turn (null ones first), then role and text; null texts and roles count as
     empty; repeated rows are repeated turns; rows without a conv_id form one
     conversation. A conversation is one row, so it has to fit a task's memory.
     """
