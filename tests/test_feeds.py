@@ -15,22 +15,23 @@ def _bodies(data_dir, table):
     return list(zip(t["doc_id"], t["body"]))
 
 
+def _pets_of(body):
+    """The pets of a valid document, None for an invalid one."""
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    pets = doc.get("pets", []) if isinstance(doc, dict) else False
+    pets = [] if pets is None else pets
+    if not isinstance(pets, list) or any(isinstance(p, dict) and type(p.get("birthYear")) not in (int, type(None)) for p in pets):
+        return None
+    return pets
+
+
 def _pets_brute(docs):
     rows = []
     for doc_id, body in docs:
-        try:
-            doc = json.loads(body)
-        except ValueError:
-            continue
-        if not isinstance(doc, dict):
-            continue
-        pets = doc.get("pets")
-        if pets is not None and not isinstance(pets, list):
-            continue
-        pets = pets or []
-        if any(isinstance(p, dict) and p.get("birthYear") is not None
-               and (not isinstance(p["birthYear"], int) or isinstance(p["birthYear"], bool)) for p in pets):
-            continue
+        pets = _pets_of(body) or []
         for i, p in enumerate(pets):
             if p is None:
                 continue
@@ -223,6 +224,7 @@ def test_linearize_report_counts_rows_per_document(spark, data_dir):
     foods = Counter(f[0] for f in _foods_brute(_bodies(data_dir, "nutrition_feeds")))
     for doc_id, body in _bodies(data_dir, "pet_feeds"):
         status, n = report[("pets", doc_id)]
+        assert status == ("quarantined" if _pets_of(body) is None else "parsed")
         assert n == pets.get(doc_id, 0)
     for doc_id, body in _bodies(data_dir, "nutrition_feeds"):
         status, n = report[("nutrition", doc_id)]
