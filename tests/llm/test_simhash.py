@@ -92,3 +92,10 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(empty, tempfile.mkdtemp() + "/w").collect() == []
     rows = spark.createDataFrame([(None, "a b c d e", "", 0), (None, "a b c d e", "", 0), (3, None, "", 0), (3, None, "", 0)], SCHEMA)
     assert sorted(str(r.doc_id) for r in drop_near_duplicates(rows, tempfile.mkdtemp() + "/w").collect()) == ["3", "None"]
+
+
+def test_different_texts_stay_without_ids_or_with_the_same_id(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(60)) for topic in ("river", "engine", "garden", "music")]
+    rows = [(None, texts[0], "", 0), (None, texts[1], "", 0), (5, texts[2], "", 0), (5, texts[3], "", 0), (5, texts[3], "", 0)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA), tempfile.mkdtemp() + "/w")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)

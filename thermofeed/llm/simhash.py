@@ -173,10 +173,12 @@ def near_duplicate_groups(docs: DataFrame, folder: str, words_in_shingle: int =
 
     Fingerprints of at most ``distance`` differing bits are linked; documents reachable over
     links form a group, named by its smallest doc_id. Copies share a fingerprint and are
-    never compared. Returns row_key, doc_id, fingerprint (16 hex digits) and component_id.
+    never compared. Returns row_key, doc_id, fingerprint (16 hex digits), component_id and root.
 
     Texts without words (null ones too) have fingerprint 0 and are linked like any other.
-    Rows without an id join their group but never name it, unless all lack one.
+    Rows without an id join their group but never name it, unless all lack one. Groups of rows
+    without ids, or with repeated ones, may share a component_id; root, a fingerprint of the
+    group, always tells them apart.
     """
     prints = stored(fingerprints(docs, words_in_shingle), folder, "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), folder, "distinct")
@@ -184,14 +186,14 @@ def near_duplicate_groups(docs: DataFrame, folder: str, words_in_shingle: int =
     roots = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     named = roots.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = roots.join(named, "root").select("fingerprint", "component_id")
+    groups = roots.join(named, "root").select("fingerprint", "component_id", "root")
     return prints.join(groups, "fingerprint").select(
-        "row_key", "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "row_key", "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, folder: str, words_in_shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row of ``docs`` for each near-duplicate group: that with the smallest doc_id."""
     groups = near_duplicate_groups(docs, folder, words_in_shingle, distance)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
     kept = attach(docs, first.select(F.col("first.row_key").alias("row_key"), F.lit(True).alias("kept")), ["kept"])
     return kept.filter("given.kept").select(*columns_of("row", docs))
