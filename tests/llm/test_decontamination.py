@@ -37,6 +37,16 @@ def test_values_must_correspond(spark):
     assert [r.doc_id for r in benchmark_matches(docs, benchmark, tempfile.mkdtemp() + "/w").collect()] == [1]
 
 
+def test_each_occurrence_has_its_own_values(spark):
+    item = ITEMS[0][1]
+    other = [item.replace("12", n).replace("Olga", name).replace("5", "7") for n, name in (("31", "Ivan"), ("45", "Rosa"))]
+    texts = [" ".join([FILL, other[0], FILL, other[1], FILL]), " ".join(other), other[0] + FILL + "It sells 99 baskets of red apples for 3 dollars each and buys 4 sacks."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(ITEMS[:1], "item_id long, text string")
+    got = {r.doc_id: r.changed_values for r in benchmark_matches(docs, benchmark, tempfile.mkdtemp() + "/w").collect()}
+    assert got == {0: 3, 1: 3, 2: 3}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEMS[0][1])], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")

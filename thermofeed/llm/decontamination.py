@@ -3,12 +3,14 @@
 Numbers, units after numbers, and names (capitals inside a sentence) become typed
 placeholders. Windows of the resulting template are joined by hash between
 documents and benchmark items. What stood in the placeholders is then compared:
-in a re-parameterised question each value of the item has one counterpart throughout;
-where one value would need two, the match is a coincidence of templates.
+in a re-parameterised question each value of the item has one counterpart throughout
+an occurrence; where one value would need two, the match is a coincidence of templates.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +52,7 @@ class Templates:
         self.units = np.unique(self.tokens(units)[1])
 
     def tokens(self, content: np.ndarray | bytes):
-        """Per token: first byte, name of the word in lower case, template name."""
+        """Per token: first byte, name of the word in lower case, template name, and whether it is a capitalised word that opens a sentence."""
         content = np.frombuffer(content, np.uint8) if isinstance(content, bytes) else content
         n = len(content)
         if len(self.powers) <= n:
@@ -64,7 +66,7 @@ class Templates:
         edges = np.diff(inside)
         first, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         if not len(first):
-            return first, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+            return first, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
         # Capitals of A-Z, and of the two-byte letters from A-grave on, lie 32 before their small forms.
         accent = np.zeros(n, bool)
         accent[1:] = (content[:-1] == 0xC3) & (content[1:] < 0x9F)
@@ -76,54 +78,109 @@ class Templates:
         stops = np.concatenate(([0], np.cumsum(kind == 8)))
         opens = np.concatenate(([True], stops[first[1:]] > stops[end[:-1]]))
         number = digit[first]
-        name = ~opens & (capital[first] | ((content[first] == 0xC3) & capital[np.minimum(first + 1, n - 1)]))
+        capitalised = capital[first] | ((content[first] == 0xC3) & capital[np.minimum(first + 1, n - 1)])
         unit = np.concatenate(([False], number[:-1])) & np.isin(word, self.units)
-        template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, word)))
-        return first, word, template
+        template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capitalised & ~opens, NAME, word)))
+        return first, word, template, capitalised & opens & (template > 3)
 
-    def windows(self, texts: list[np.ndarray]):
-        """Per window of all texts: its text, its first token, its name and its text's first token; and all words and templates.
+    def windows(self, texts: list[np.ndarray], wanted: BitFilter | None = None) -> Iterator[tuple]:
+        """Windows of all texts: text, token position, name, words in placeholders, which of these open a sentence.
 
-        Windows with fewer than ``words`` plain
-        words say too little and are left out.
+        Windows with fewer than ``words`` plain words say too little and are left out.
         """
         gap = np.frombuffer(b"\n", np.uint8)
         content = np.concatenate([x for t in texts for x in (t, gap)])
         ends = np.cumsum([len(t) + 1 for t in texts])
-        first, word, template = self.tokens(content)
+        first, word, template, opening = self.tokens(content)
         text = np.searchsorted(ends, first, side="right")
-        n = len(first) - self.window + 1
-        if n < 1:
-            return text[:0], text[:0], np.zeros(0, np.uint64), text[:0], word, template
-        name = template[:n]
-        for i in range(1, self.window):
-            name = name * np.uint64(BASE) + template[i:n + i]
-        name = mix(name, name >> np.uint64(9))
-        plain = np.concatenate(([0], np.cumsum(template > 3)))
-        keep = np.flatnonzero((text[:n] == text[self.window - 1:]) & (plain[self.window:] - plain[:n] >= self.words))
-        return text[keep], keep, name[keep], np.searchsorted(text, text[keep]), word, template
+        start = np.searchsorted(text, np.arange(len(texts) + 1))
+        n = max(0, len(first) - self.window + 1)
+        within = text[:n] == text[len(first) - n:]
+        opened = np.concatenate(([0], np.cumsum(opening)))
+        opened = opened[len(first) + 1 - n:] > opened[:n]
+        for form in (template,):
+            plain = np.concatenate(([0], np.cumsum(form > 3)))
+            keep = within & (plain[len(first) + 1 - n:] - plain[:n] >= self.words)
+            if form is not template:
+                keep &= opened
+            name = form[:n]
+            for i in range(1, self.window):
+                name = name * np.uint64(BASE) + form[i:n + i]
+            name = mix(name, name >> np.uint64(9))
+            if wanted is not None:
+                keep &= wanted.has(name)
+            for at in np.flatnonzero(keep).tolist():
+                slot = at + np.flatnonzero(form[at:at + self.window] <= 3)
+                marks = opening[slot] if form is not template else np.zeros(len(slot), bool)
+                yield text[at], at - start[text[at]], name[at], word[slot], marks
 
 
 def template_windows(rows: DataFrame, templates: Templates, wanted: BitFilter | None = None) -> DataFrame:
-    """Windows of rows (id long, content binary): id, window, at (token position), slots (the placeholders' words)."""
+    """Windows of rows (id long, content binary): id, at, window, slots, opening (see ``Templates.windows``)."""
     def read(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            ids, out = batch.column(0).to_numpy(), []
+            ids = batch.column(0).to_numpy()
             for begin, texts in in_chunks(byte_cells(batch.column(1))):
-                text, at, name, start, word, template = templates.windows(texts)
-                if wanted is not None:
-                    keep = wanted.has(name)
-                    text, at, name, start = text[keep], at[keep], name[keep], start[keep]
-                out += [(ids[begin + t], n, a - s, word[a:a + templates.window][template[a:a + templates.window] <= 3].view(np.int64))
-                        for t, n, a, s in zip(text.tolist(), name.view(np.int64).tolist(), at.tolist(), start.tolist())]
-            if out:
-                of, names, places, slots = zip(*out)
-                yield pa.record_batch([pa.array(of, pa.int64()), pa.array(names, pa.int64()), pa.array(places, pa.int64()),
-                                       pa.array(slots, pa.list_(pa.int64()))], names=["id", "window", "at", "slots"])
+                out = [(ids[begin + t], at, name.view(np.int64), slots.view(np.int64), opening)
+                       for t, at, name, slots, opening in templates.windows(texts, wanted)]
+                if out:
+                    of, places, names, slots, opening = zip(*out)
+                    yield pa.record_batch([*(pa.array(x, pa.int64()) for x in (of, places, names)), pa.array(slots, pa.list_(pa.int64())),
+                                           pa.array(opening, pa.list_(pa.bool_()))], names=["id", "at", "window", "slots", "opening"])
 
-    return rows.mapInArrow(read, "id long, window long, at long, slots array<long>")
+    return rows.mapInArrow(read, "id long, at long, window long, slots array<long>, opening array<boolean>")
+
+
+def consistent(matches: list[dict]) -> tuple[int, int]:
+    """Item windows that count among these matches, and item values that they replace.
+
+    If a value inside a sentence has two counterparts, only windows with the item's own values count. An
+    opening word with two was no name: only windows that keep it count.
+    """
+    inside, anywhere = defaultdict(set), defaultdict(set)
+    for m in matches:
+        for value, other, opens in zip(m["item_slots"], m["slots"], m["opening"]):
+            anywhere[value].add(other)
+            if not opens:
+                inside[value].add(other)
+    mixed = any(len(others) > 1 for others in inside.values())
+    windows, changed = set(), set()
+    for m in matches:
+        new = [(value, opens) for value, other, opens in zip(m["item_slots"], m["slots"], m["opening"]) if value != other]
+        if not new or not mixed and not any(opens and len(anywhere[value]) > 1 for value, opens in new):
+            windows.add(m["item_at"])
+            changed.update(value for value, _ in new)
+    return len(windows), len(changed)
+
+
+def best_occurrence(matches: list[dict], item_windows: int, least_share: float, tolerance: int) -> tuple[int, int] | None:
+    """Matched windows and changed values of the occurrence of an item that holds most of it, if that is enough.
+
+    An occurrence lies along one difference between document and item position, give or take ``tolerance``
+    tokens put in or left out. All matches together count as one too, for an item in scattered pieces.
+    """
+    least = item_windows * least_share
+    if len({m["item_at"] for m in matches}) < least:
+        return None
+    found = [consistent(matches), consistent([m for m in matches if not any(m["opening"])])]
+    matches = sorted(matches, key=lambda m: m["at"] - m["item_at"])
+    shifts = [m["at"] - m["item_at"] for m in matches]
+    for shift in sorted(set(shifts)):
+        if (item_windows, 0) in found:
+            break
+        exact = matches[bisect_left(shifts, shift):bisect_right(shifts, shift)]
+        near = matches[bisect_left(shifts, shift - tolerance):bisect_right(shifts, shift + tolerance)]
+        if len({m["item_at"] for m in near}) < least:
+            continue
+        # Of an item window found at several places, the one closest to the expected place belongs here.
+        place = {}
+        for m in sorted(near, key=lambda m: (abs(m["at"] - m["item_at"] - shift), m["at"])):
+            place.setdefault(m["item_at"], m["at"])
+        found += [consistent(exact), consistent([m for m in near if place[m["item_at"]] == m["at"]])]
+    best = max(found, key=lambda x: (x[0], -x[1]))
+    return best if best[0] >= least else None
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, window: int = 8, least_share: float = 0.4) -> DataFrame:
@@ -142,18 +199,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, window
     items = stored(template_windows(items, templates).withColumnsRenamed({"id": "item_id", "at": "item_at", "slots": "item_slots"}), folder, "items")
     wanted = BitFilter.of(items, "window", 22)
     keyed = docs.select(row_key(docs).alias("id"), text_of(docs).cast("binary").alias("content"))
-    found = stored(template_windows(keyed, templates, wanted).join(items, "window"), folder, "found")
-    # One counterpart for each value of an item, over all its windows in the document.
-    values = (found.select("id", "item_id", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair")).groupBy("id", "item_id", "pair.item_slots")
-              .agg(F.min("pair.slots").alias("one"), F.max("pair.slots").alias("other")))
-    values = values.groupBy("id", "item_id").agg(F.max(F.col("one") != F.col("other")).alias("mixed"),
-                                                 F.sum((F.col("one") != F.col("item_slots")).cast("long")).alias("changed_values"))
-    # Where counterparts are mixed, only windows with the item's own values count.
-    matched = (found.join(values, ["id", "item_id"], "left").filter(~F.coalesce("mixed", F.lit(False)) | (F.col("slots") == F.col("item_slots")))
-               .groupBy("id", "item_id").agg(F.countDistinct("item_at").alias("matched_windows"),
-                                             F.max(F.when(F.col("mixed"), 0).otherwise(F.coalesce("changed_values", F.lit(0)))).alias("changed_values")))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
-    matched = matched.join(sizes, "item_id").filter(F.col("matched_windows") >= F.col("item_windows") * least_share)
+    found = template_windows(keyed, templates, wanted).drop("opening").join(items, "window")
+    pairs = found.groupBy("id", "item_id").agg(F.collect_set(F.struct("at", "item_at", "slots", "item_slots", "opening")).alias("matches"))
+    windows = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
+
+    def judge(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            ids, item_ids, matches, item_windows = (batch.column(c) for c in ("id", "item_id", "matches", "item_windows"))
+            rows = []
+            for i in range(batch.num_rows):
+                total = item_windows[i].as_py()
+                if best := best_occurrence(matches[i].as_py(), total, least_share, window):
+                    rows.append((ids[i].as_py(), item_ids[i].as_py(), best[0], total, best[1]))
+            if rows:
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], names=["id", "item_id", "matched_windows", "item_windows", "changed_values"])
+
+    matched = stored(pairs.join(windows, "item_id").mapInArrow(judge, "id long, item_id long, matched_windows long, item_windows long, changed_values long"),
+                     folder, "matched")
     ids = docs.select(row_key(docs).alias("id"), "doc_id").join(matched, "id").dropDuplicates(["id", "item_id"])
     return ids.select(F.col("id").alias("row_key"), "doc_id", "item_id", "matched_windows", "item_windows", "changed_values")
 
