@@ -47,6 +47,15 @@ def test_each_occurrence_has_its_own_values(spark):
     assert got == {0: 3, 1: 3, 2: 3}
 
 
+def test_names_that_open_sentences(spark):
+    item = "Tom has 12 red apples at home. Tom buys 5 more at the market. Tom eats 3 of them today. How many are left?"
+    texts = [FILL + item.replace("Tom", "Bob"), item.lower(), item.replace("Tom", "Bob", 1).replace("How", "So how"), FILL]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: (r.matched_windows, r.item_windows, r.changed_values) for r in benchmark_matches(docs, benchmark, tempfile.mkdtemp() + "/w").collect()}
+    assert got[0] == (17, 17, 1) and got[1] == (17, 17, 0) and 3 not in got
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEMS[0][1])], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")

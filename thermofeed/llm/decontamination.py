@@ -86,7 +86,8 @@ class Templates:
     def windows(self, texts: list[np.ndarray], wanted: BitFilter | None = None) -> Iterator[tuple]:
         """Windows of all texts: text, token position, name, words in placeholders, which of these open a sentence.
 
-        Windows with fewer than ``words`` plain words say too little and are left out.
+        Windows with fewer than ``words`` plain words say too little and are left out. A capitalised
+        word that opens a sentence may be a name or not, so its windows are named both ways.
         """
         gap = np.frombuffer(b"\n", np.uint8)
         content = np.concatenate([x for t in texts for x in (t, gap)])
@@ -98,7 +99,7 @@ class Templates:
         within = text[:n] == text[len(first) - n:]
         opened = np.concatenate(([0], np.cumsum(opening)))
         opened = opened[len(first) + 1 - n:] > opened[:n]
-        for form in (template,):
+        for form in (template, np.where(opening, NAME, template)):
             plain = np.concatenate(([0], np.cumsum(form > 3)))
             keep = within & (plain[len(first) + 1 - n:] - plain[:n] >= self.words)
             if form is not template:
