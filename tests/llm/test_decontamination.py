@@ -56,6 +56,15 @@ def test_names_that_open_sentences(spark):
     assert got[0] == (17, 17, 1) and got[1] == (17, 17, 0) and 3 not in got
 
 
+def test_items_without_template_windows_match_as_a_whole(spark):
+    items = ["What is the capital of France?", "What is 17 + 25 + 31 + 44 + 12?", "Add 1 2 3 4 5 6 7 8 9 10 11 12"]
+    texts = [FILL + x + " " + FILL for x in items] + [x.replace("France", "Spain").replace("12", "13") for x in items] + ["What is the capital of", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = [(r.doc_id, r.item_id, r.matched_windows, r.item_windows) for r in benchmark_matches(docs, benchmark, tempfile.mkdtemp() + "/w").collect()]
+    assert sorted(got) == [(0, 0, 1, 1), (1, 1, 1, 1), (2, 2, 1, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEMS[0][1])], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")

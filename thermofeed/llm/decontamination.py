@@ -83,11 +83,13 @@ class Templates:
         template = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capitalised & ~opens, NAME, word)))
         return first, word, template, capitalised & opens & (template > 3)
 
-    def windows(self, texts: list[np.ndarray], wanted: BitFilter | None = None) -> Iterator[tuple]:
-        """Windows of all texts: text, token position, name, words in placeholders, which of these open a sentence.
+    def windows(self, texts: list[np.ndarray], wanted: BitFilter | None = None, sizes: list[int] | None = None) -> Iterator[tuple]:
+        """Windows of all texts: text, token position, name, tokens of a whole text (else 0), words in placeholders, which of these open a sentence.
 
         Windows with fewer than ``words`` plain words say too little and are left out. A capitalised
         word that opens a sentence may be a name or not, so its windows are named both ways.
+        With ``sizes``, all runs of so many tokens are named by their exact words too; without, only texts
+        that have no other window are, as a whole, with the name of their first words in place of slots.
         """
         gap = np.frombuffer(b"\n", np.uint8)
         content = np.concatenate([x for t in texts for x in (t, gap)])
@@ -99,6 +101,7 @@ class Templates:
         within = text[:n] == text[len(first) - n:]
         opened = np.concatenate(([0], np.cumsum(opening)))
         opened = opened[len(first) + 1 - n:] > opened[:n]
+        bare = np.ones(len(texts), bool)
         for form in (template, np.where(opening, NAME, template)):
             plain = np.concatenate(([0], np.cumsum(form > 3)))
             keep = within & (plain[len(first) + 1 - n:] - plain[:n] >= self.words)
@@ -108,30 +111,55 @@ class Templates:
             for i in range(1, self.window):
                 name = name * np.uint64(BASE) + form[i:n + i]
             name = mix(name, name >> np.uint64(9))
+            bare[text[:n][keep]] = False
             if wanted is not None:
                 keep &= wanted.has(name)
             for at in np.flatnonzero(keep).tolist():
                 slot = at + np.flatnonzero(form[at:at + self.window] <= 3)
                 marks = opening[slot] if form is not template else np.zeros(len(slot), bool)
-                yield text[at], at - start[text[at]], name[at], word[slot], marks
-
-
-def template_windows(rows: DataFrame, templates: Templates, wanted: BitFilter | None = None) -> DataFrame:
-    """Windows of rows (id long, content binary): id, at, window, slots, opening (see ``Templates.windows``)."""
+                yield text[at], at - start[text[at]], name[at], 0, word[slot], marks
+        none = np.zeros(0, np.uint64), np.zeros(0, bool)
+        if sizes is None:
+            for t in np.flatnonzero(bare & (start[1:] > start[:-1])).tolist():
+                size = int(start[t + 1] - start[t])
+                yield t, 0, self.exact(word, start[t:t + 1], size)[0], size, self.exact(word, start[t:t + 1], min(size, self.window)), none[1]
+            return
+        for size in sizes:
+            places = np.arange(max(0, len(first) - size + 1))
+            places = places[text[places] == text[places + size - 1]]
+            # Longer runs are read on only where their first words are those of an item.
+            if size > self.window:
+                places = places[wanted.has(self.exact(word, places, self.window))]
+            name = self.exact(word, places, size)
+            keep = wanted.has(name)
+            for at, own in zip(places[keep].tolist(), name[keep]):
+                yield text[at], at - start[text[at]], own, size, *none
+
+    @staticmethod
+    def exact(word: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        """Names of the runs of ``size`` words from these places on."""
+        name = word[places]
+        for i in range(1, size):
+            name = name * np.uint64(BASE) + word[places + i]
+        return mix(name, np.full(len(name), size, np.uint64))
+
+
+def template_windows(rows: DataFrame, templates: Templates, wanted: BitFilter | None = None, sizes: list[int] | None = None) -> DataFrame:
+    """Windows of rows (id long, content binary): id, at, window, size, slots, opening (see ``Templates.windows``)."""
     def read(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for begin, texts in in_chunks(byte_cells(batch.column(1))):
-                out = [(ids[begin + t], at, name.view(np.int64), slots.view(np.int64), opening)
-                       for t, at, name, slots, opening in templates.windows(texts, wanted)]
+                out = [(ids[begin + t], at, name.view(np.int64), size, slots.view(np.int64), opening)
+                       for t, at, name, size, slots, opening in templates.windows(texts, wanted, sizes)]
                 if out:
-                    of, places, names, slots, opening = zip(*out)
-                    yield pa.record_batch([*(pa.array(x, pa.int64()) for x in (of, places, names)), pa.array(slots, pa.list_(pa.int64())),
-                                           pa.array(opening, pa.list_(pa.bool_()))], names=["id", "at", "window", "slots", "opening"])
+                    of, places, names, lengths, slots, opening = zip(*out)
+                    yield pa.record_batch([*(pa.array(x, pa.int64()) for x in (of, places, names, lengths)), pa.array(slots, pa.list_(pa.int64())),
+                                           pa.array(opening, pa.list_(pa.bool_()))], names=["id", "at", "window", "size", "slots", "opening"])
 
-    return rows.mapInArrow(read, "id long, at long, window long, slots array<long>, opening array<boolean>")
+    return rows.mapInArrow(read, "id long, at long, window long, size long, slots array<long>, opening array<boolean>")
 
 
 def consistent(matches: list[dict]) -> tuple[int, int]:
@@ -192,15 +220,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, window
     matched_windows, item_windows and changed_values (item values that the document replaces);
     rows without a match are absent.
 
-    Null and empty texts match nothing, nor do items of fewer than ``window`` words. Repeated
+    Items without such windows, being short or mostly numbers and names, match where all their words
+    and values follow each other, and count as one window. Null and empty texts match nothing. Repeated
     documents match alike, in one row; items without an id are left out.
     """
     templates = Templates(window)
     items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("long").alias("id"), text_of(benchmark).cast("binary").alias("content"))
     items = stored(template_windows(items, templates).withColumnsRenamed({"id": "item_id", "at": "item_at", "slots": "item_slots"}), folder, "items")
-    wanted = BitFilter.of(items, "window", 22)
+    sizes = sorted(r["size"] for r in items.filter("size > 0").select("size").distinct().collect())
+    names = items.select("window").union(items.filter("size > 0").select(F.explode("item_slots")))
+    wanted = BitFilter.of(names, "window", 22)
     keyed = docs.select(row_key(docs).alias("id"), text_of(docs).cast("binary").alias("content"))
-    found = template_windows(keyed, templates, wanted).drop("opening").join(items, "window")
+    found = template_windows(keyed, templates, wanted, sizes).drop("opening").join(items, ["window", "size"])
     pairs = found.groupBy("id", "item_id").agg(F.collect_set(F.struct("at", "item_at", "slots", "item_slots", "opening")).alias("matches"))
     windows = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
 
