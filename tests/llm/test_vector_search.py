@@ -40,6 +40,12 @@ def test_few_rows_and_none(spark):
     assert largest_products(table.limit(0), tempfile.mkdtemp() + "/w").collect() == []
 
 
+def test_every_vector_of_a_repeated_id_is_a_candidate(spark):
+    table = spark.createDataFrame([(0, [1.0], 0, "", ""), (7, [2.0], 0, "", ""), (7, [3.0], 0, "", ""), (8, [2.5], 0, "", "")], SCHEMA)
+    got = sorted(tuple(r) for r in largest_products(table, tempfile.mkdtemp() + "/w").collect())
+    assert got == [(0, 1, 7, 196608), (0, 2, 8, 163840), (0, 3, 7, 131072)]
+
+
 def test_pruning_keeps_every_pair_that_reaches_the_threshold():
     rnd = np.random.default_rng(2)
     vectors = rnd.integers(-50, 50, (500, 6)) * rnd.integers(1, 9, (500, 1))

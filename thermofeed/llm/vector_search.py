@@ -31,13 +31,13 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Vectors (vec_id, embedding) in whole numbers, floor(scale * x): vec_id, whole, length.
 
     Null vectors and those with null or non-finite components are left out, and so are
-    rows without an id. Of several rows with one id, the smallest vector counts.
+    rows without an id. Equal rows count once; different vectors of one id all stay.
     """
     fine = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     squares = F.aggregate("whole", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return (vectors.filter(F.col("vec_id").isNotNull() & fine).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("whole"))
-            .groupBy("vec_id").agg(F.min("whole").alias("whole")).withColumn("length", F.sqrt(squares)))
+            .distinct().withColumn("length", F.sqrt(squares)))
 
 
 def in_blocks(vectors: DataFrame, rows: int) -> DataFrame:
@@ -110,14 +110,15 @@ def best_of_block(questions, q_ids, least, vectors, ids, k: int):
 def largest_products(vectors: DataFrame, folder: str, every: int = 50, k: int = 5, scale: int = 256, block_rows: int = 4096) -> DataFrame:
     """The ``k`` vectors with the largest inner products for each query: query_id, rank, vec_id, score.
 
-    Queries are the vectors whose id is divisible by ``every``; each is compared with all
-    vectors but those of its own id, in blocks. Ties go to the smaller id. With fewer than
+    Queries are the vectors whose id is divisible by ``every``, the smallest if an id has several; each is
+    compared with all vectors but those of its own id, in blocks. Ties go to the smaller id. With fewer than
     ``k`` others, all are returned. ``whole_vectors`` says which rows take part; vectors of
     different dimension are filled up with zeros; scores beyond a long are cut to its range.
     """
     whole = stored(whole_vectors(vectors, scale), folder, "whole")
     blocks = stored(in_blocks(whole.withColumn("least", F.lit(0.0)), block_rows), folder, "blocks")
-    asked = whole.filter(F.col("vec_id") % every == 0)
+    asked = (whole.filter(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min(F.struct("whole", "length")).alias("least"))
+             .select("vec_id", "least.whole", "least.length"))
 
     def search(batches: Iterator) -> Iterator:
         import pyarrow as pa
