@@ -1,15 +1,17 @@
 """Export ingestion against a brute-force parse with Python's csv module, and CSV output."""
 
 import csv
-import tempfile
+import glob
 import re
+import tempfile
 from collections import Counter
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from thermofeed.plans import exports
-from thermofeed.sources.csv import csv_lines
+from thermofeed.sources.csv import csv_lines, csv_scan, csv_sink, write_csv_text
 
 NAMES = {"id": "id", "room_id/id": "room_id", "noted_date": "noted_date", "temp": "temp", "out/in": "out_in"}
 DATE = re.compile(r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$")
@@ -121,23 +123,31 @@ def test_each_file_is_split_once(spark, data_dir):
         assert df._jdf.queryExecution().executedPlan().toString().count(FIELD_SEPARATOR) == 2
 
 
-def test_csv_scan_binds_by_header_and_maps_null_tokens(spark):
-    import os
+def _csv_folder(**files):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(text)
+    return folder
+
 
-    from pyspark.sql import types as T
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("text", ['id,temp,room\n"x, y",20,NA\nz,,R\n', 'room,id,temp\nNA,"x, y",20\nR,z,\n',
+                                  ',temp,sensor fw,room,id\n0,20,1.5,NA,"x, y"\n1,,,R,z\n'])
+def test_csv_scan_binds_by_header_in_any_order(spark, text, multi_line):
+    rows = csv_scan(spark, _csv_folder(a=text), "id string, temp bigint, room string", ("NA",), multi_line)
+    assert rows.columns == ["id", "temp", "room"]
+    assert sorted(map(tuple, rows.collect())) == [("x, y", 20, None), ("z", None, "R")]
+    assert rows.filter("id = 'z'").select("room").first().room == "R"
 
-    from thermofeed.sources.csv import csv_scan
 
-    folder = tempfile.mkdtemp(prefix="csv-")
-    with open(os.path.join(folder, "a.csv"), "w") as f:
-        f.write('id,temp,room\n"x, y",20,NA\nz,,R\n')
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("temp", T.LongType()),
-                           T.StructField("room", T.StringType())])
-    rows = sorted(tuple(r) for r in csv_scan(spark, folder, schema, null_tokens=("NA",)).collect())
-    assert rows == [("x, y", 20, None), ("z", None, "R")]
-    wrong = T.StructType([schema.fields[1], schema.fields[0], schema.fields[2]])
-    with pytest.raises(Exception):
-        csv_scan(spark, folder, wrong).collect()
+def test_csv_scan_fails_without_a_declared_column(spark):
+    for header in ("id,room", "id,temp,temp", "ID,Temp,room"):
+        with pytest.raises(ValueError, match="temp"):
+            csv_scan(spark, _csv_folder(a=f"{header}\nx,1,2\n"), "id string, temp bigint")
+    # Two files that order their columns differently are never read by position.
+    with pytest.raises(Exception, match="header"):
+        csv_scan(spark, _csv_folder(a="id,temp\nx,1\n", b="temp,id\n2,y\n"), "id string, temp bigint").collect()
 
 
 def test_quoted_fields_may_hold_line_breaks(spark):
@@ -152,10 +162,20 @@ def test_quoted_fields_may_hold_line_breaks(spark):
     assert {r.export_id: r.data_lines for r in export_report(parsed).collect()} == {1: 2, 2: 2}
 
 
-def test_csv_text_replaces_its_target(spark):
-    from thermofeed.sources.csv import write_csv_text
-
+def test_csv_output_replaces_its_target(spark):
     root = tempfile.mkdtemp(prefix="csv-")
     for name in ("first", "second"):
-        target = write_csv_text(csv_lines(spark.createDataFrame([(name,)], "a string")), root)
-    assert sorted(r.line for r in target.read().collect()) == ["a", "second"]
+        rows = spark.createDataFrame([(name,)], "a string")
+        write_csv_text(csv_lines(rows), f"{root}/text")
+        assert sorted(r.value for r in spark.read.text(f"{root}/text").collect()) == ["a", name]
+        csv_sink(rows, f"{root}/table/")
+        # A plain reader needs nothing but the path.
+        assert pd.concat(map(pd.read_csv, glob.glob(f"{root}/table/*.csv")))["a"].tolist() == [name]
+    assert spark.read.csv(f"{root}/table.replaced/*", header=True).first().a == "first"
+
+
+def test_csv_output_leaves_other_folders_alone(spark):
+    folder = _csv_folder(notes="kept")
+    with pytest.raises(FileExistsError):
+        csv_sink(spark.range(1), folder)
+    assert open(f"{folder}/notes.csv").read() == "kept"

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StringType, StructField, StructType
 
 from thermofeed.plans import readings
 from thermofeed.schemas import RAW_READINGS
@@ -40,7 +41,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 def test_unknown_columns_pass_through(spark):
     rows = [(f"i{t}", "R", "1-1-2018 0:00", t, "In", f"fw{t}") for t in range(1, 21)]
-    raw = spark.createDataFrame(rows, RAW_READINGS.add("sensor_fw", "string"))
+    raw = spark.createDataFrame(rows, StructType([*RAW_READINGS, StructField("sensor_fw", StringType())]))
     clean = readings.transform_readings(raw).clean
     assert clean.columns == ["id", "room_id", "noted_date", "temp", "out_in", "sensor_fw"]
     assert all(r.sensor_fw == f"fw{r.temp}" for r in clean.collect())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermofeed.sources.store import VersionedTable
+from thermofeed.sources.store import put_in_place, staging_path
 
 # Options for Spark's CSV writer that give the conventions above.
 CSV_WRITE_OPTIONS = {
@@ -37,25 +37,42 @@ CSV_READ_OPTIONS = {
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files, each with a header, into the new folder ``path``."""
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV part files, each with a header, in place of what the folder ``path`` held.
+
+    Any CSV reader finds the current files at ``path``. They are written beside it first,
+    so an interrupted write leaves the earlier ones as they were; ``put_in_place``
+    says where those are kept once they are replaced.
+    """
+    staged = staging_path(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(staged)
+    put_in_place(df.sparkSession, staged, path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              null_tokens: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """Read CSV files binding columns by header name.
 
-    With a schema, a header that does not match fails instead of binding by
-    position; without one, types are inferred. ``null_tokens`` (such as
-    ``NA``) are turned into nulls after reading. With ``multi_line`` a quoted
-    field may hold line breaks, and each file is read by one task.
+    With a schema, its columns are found in the header wherever they stand, and other columns
+    are dropped unread; a column that the header lacks, or holds twice, fails. All files
+    of a folder share one header: a file with another one fails instead of binding by
+    position (``parse_export_files`` reads files whose headers differ). Without a schema,
+    types are inferred. ``null_tokens`` (such as ``NA``) are turned into nulls after
+    reading. With ``multi_line`` a quoted field may hold line breaks, and each file is read by one task.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=str(multi_line).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
+    if schema is None:
+        df = reader.option("inferSchema", "true").csv(path)
     else:
-        reader = reader.option("inferSchema", "true")
-    df = reader.csv(path)
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        header = reader.csv(path).columns  # reads one line
+        absent = [name for name in schema.fieldNames() if name not in header]
+        if absent:
+            raise ValueError(f"{path}: the header lacks {', '.join(absent)} (or repeats it); it holds {', '.join(header)}")
+        declared = {f.name: f for f in schema}
+        # Spark names a column without a header, such as a written index, by its position.
+        names = ["" if name == f"_c{at}" else name for at, name in enumerate(header)]
+        in_file = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in names])
+        df = reader.schema(in_file).csv(path).select(*[F.col(f"`{name}`") for name in schema.fieldNames()])
     if null_tokens:
         tokens = [F.lit(t) for t in null_tokens]
         df = df.select(*[
@@ -84,14 +101,13 @@ def csv_lines(df: DataFrame, header_names: list[str] | None = None) -> DataFrame
     return header.unionByName(data)
 
 
-def write_csv_text(lines: DataFrame, root: str) -> VersionedTable:
-    """Publish ``csv_lines`` output as text part files, in place of what ``root`` held before.
+def write_csv_text(lines: DataFrame, path: str) -> None:
+    """Write ``csv_lines`` output as text part files in place of what the folder ``path`` held.
 
     Readers see the earlier files until the new ones are complete. The header
     row comes first in the union, so it lands in the first part file and the
     part files concatenated in name order form one CSV file.
     """
-    target = VersionedTable(lines.sparkSession, root, T.StructType([T.StructField("line", T.StringType())]),
-                            partition_by=None, file_format="text")
-    target.replace(lines, note="write CSV")
-    return target
+    staged = staging_path(path)
+    lines.select("line").write.mode("errorifexists").text(staged)
+    put_in_place(lines.sparkSession, staged, path)

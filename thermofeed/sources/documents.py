@@ -48,22 +48,42 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
+# A fraction or an exponent in a JSON text, after whatever precedes it: strings, whole numbers and other text.
+_FRACTION = r'-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)'
+_BEFORE_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![0-9.eE]))*+)'
+_QUOTED_FRACTION = rf'(?s){_BEFORE_FRACTION}({_FRACTION})(?=[ \t\r\n]*+[,}}\]])'
+
+
+def fractions_as_text(body: Column) -> Column:
+    """A JSON text with its fractional numbers in quotes, so that text fields keep their spelling (1.50 stays 1.50).
+
+    Whole numbers are spelled in one way only and stay numbers. A text that is not valid JSON stays invalid.
+    """
+    quoted = F.regexp_replace(body, _QUOTED_FRACTION, '$1"$2"')
+    return F.when(body.rlike(rf"(?:^|[ \t\r\n:,\[]){_FRACTION}"), quoted).otherwise(body)
+
+
 def json_parse(body: Column, schema: T.StructType) -> Column:
     """Parse one strict JSON value into ``schema``; malformed text sets the corrupt-record field.
 
     Spark's parser stops after the first value. Read as the only element of an
-    array, text after it either breaks the array or makes a second element.
+    array, text after it either breaks the array or makes a second element. A text could
+    close the array itself and open another, so it is read within an object and within
+    an array: what continues the one after its bracket breaks the other. Text fields take
+    numbers as they are spelled; ``schema`` should hold no fractional numbers.
     """
     wrapped = with_corrupt_field(T.StructType([T.StructField("only", T.ArrayType(schema))]))
-    text = F.concat(F.lit('{"only":['), body, F.lit("]}"))
+    in_object = F.concat(F.lit('{"only":['), fractions_as_text(body), F.lit("]}"))
+    in_array = F.json_array_length(F.concat(F.lit("[["), body, F.lit("]]")))
 
     def unwrap(parsed: Column) -> Column:
         one = F.get(parsed["only"], 0)
-        broken = parsed[CORRUPT].isNotNull() | (F.coalesce(F.size(parsed["only"]), F.lit(0)) != 1)
+        alone = (F.coalesce(F.size(parsed["only"]), F.lit(0)) == 1) & F.coalesce(in_array == 1, F.lit(False))
+        broken = parsed[CORRUPT].isNotNull() | ~alone
         return F.struct(*[one[f].alias(f) for f in schema.fieldNames()], F.when(broken, body).alias(CORRUPT))
 
     # Inside one expression the parsed value is named once, so it is parsed once.
-    return F.get(F.transform(F.array(F.from_json(text, wrapped, STRICT_JSON_OPTIONS)), unwrap), 0)
+    return F.get(F.transform(F.array(F.from_json(in_object, wrapped, STRICT_JSON_OPTIONS)), unwrap), 0)
 
 
 def json_object_shape(body: Column) -> Column:

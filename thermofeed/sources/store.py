@@ -34,6 +34,33 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def staging_path(path: str) -> str:
+    """A new folder beside ``path`` to write into before ``put_in_place``."""
+    return f"{path.rstrip('/')}.staged-{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Let the finished folder ``staged`` take the place of ``path``, for outputs that other tools read by a fixed path.
+
+    Nothing is deleted: the folder that ``path`` held before moves to ``<path>.replaced/``. It has to be an
+    earlier output of Spark, that is, hold part files only; anything else is refused. Between the two
+    moves ``path`` is missing for a moment, and stays so if the run ends there; the next run mends it.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(staged), hadoop.Path(path.rstrip("/"))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        names = [entry.getPath().getName() for entry in files.listStatus(target)]
+        if not files.getFileStatus(target).isDirectory() or not all(n.startswith(("part-", "_", ".")) for n in names):
+            raise FileExistsError(f"{path} holds something other than the part files of an earlier output")
+        replaced = hadoop.Path(f"{path.rstrip('/')}.replaced")
+        files.mkdirs(replaced)
+        if not files.rename(target, hadoop.Path(replaced, uuid.uuid4().hex)):
+            raise OSError(f"could not move the earlier output away from {path}")
+    if not files.rename(source, target):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  partition_by: str | None = "noted_date", file_format: str = "parquet"):
