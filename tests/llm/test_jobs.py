@@ -9,7 +9,7 @@ from tests.llm.test_personal_data import plain
 from thermofeed.llm import jobs
 
 PER_DOCUMENT = [jobs.substring_dedup_job, jobs.passage_dedup_job, jobs.source_mixing_job, jobs.sharding_job, jobs.personal_data_job,
-                jobs.near_duplicates_job, jobs.toxicity_job]
+                jobs.near_duplicates_job, jobs.toxicity_job, jobs.byte_pairs_job]
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])

@@ -6,17 +6,22 @@ digests that can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import read_table
+from .byte_pairs import Vocabulary, decode_tokens, encode_texts, read_ranks
 from .decontamination import benchmark_matches
+from .hard_negatives import mine_hard_negatives
 from .mixing import plan_mix
 from .passage_dedup import remove_repeated_passages
 from .personal_data import KINDS, find_personal_data
 from .sharding import plan_shards
 from .simhash import near_duplicate_groups
+from .source_divergence import source_divergence
 from .substring_dedup import remove_repeated_bytes
 from .toxicity import held_out, score_toxicity, train_toxicity
 from .vector_search import largest_products
@@ -83,3 +88,24 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Per fiftieth vector and each of its five best positives, the three best vectors of other labels within 50 to 95 percent of its score."""
+    return mine_hard_negatives(vectors, work_dir(vectors.sparkSession, "hard_negatives"), every=50, positives=5, negatives=3, least=50, most=95)
+
+
+def byte_pairs_job(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token counts and digests of each document's ids and of the bytes they decode to.
+
+    ``rank_file`` defaults to the multilingual vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = Vocabulary(read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    decoded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def source_divergence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word distances between the sources of each language, and each source's 200 most marking words."""
+    return source_divergence(read_table(spark, data_dir, "documents"), work_dir(spark, "source_divergence"), least_docs=3, top_terms=200)
