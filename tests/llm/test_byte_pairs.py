@@ -32,8 +32,8 @@ def test_random_texts(vocabulary):
 
 
 def test_small_made_up_vocabularies():
-    rnd = random.Random(2)
-    for _ in range(60):
+    rnd, usable = random.Random(2), 0
+    while usable < 60:
         # Tokens learned by joining random earlier ones, so that many cuts of a text are possible.
         ranks = {bytes([b]): b for b in range(256)}
         pool = [b"a", b"b", b"c"]
@@ -42,7 +42,11 @@ def test_small_made_up_vocabularies():
             if token not in ranks:
                 ranks[token] = len(ranks)
                 pool.append(token)
-        vocabulary = Vocabulary(ranks, r"[^ ]+| ")
+        try:
+            vocabulary = Vocabulary(ranks, r"[^ ]+| ")
+        except ValueError:  # an order that learning by merges cannot give
+            continue
+        usable += 1
         encoder, plain = Encoder(vocabulary), reference(vocabulary)
         for _ in range(60):
             text = "".join(rnd.choices("abc", k=rnd.randrange(1, 25)))
