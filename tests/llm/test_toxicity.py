@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from thermofeed.llm.toxicity import Network, drop_toxic, held_out, score_toxicity, train_toxicity
 
@@ -53,6 +54,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     clean = drop_toxic(docs, model)
     assert clean.schema == docs.schema and clean.count() == sum(s < 0.5 for _, s in got)
 
+    # Ids may be texts too.
+    named, table = (df.withColumn("doc_id", F.concat(F.lit("d"), F.col("doc_id"))) for df in (docs, table))
+    texts = {f"d{i}": toxic for i, _, toxic in labels}
+    got = [(texts[r.doc_id], r.score >= 0.5) for r in score_toxicity(named, train_toxicity(named, table)).collect() if r.doc_id in texts]
+    assert np.mean([toxic == found for toxic, found in got]) > 0.95
+
 
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")

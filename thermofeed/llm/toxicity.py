@@ -9,6 +9,7 @@ the text's. Only texts are read: ids, languages, sources and labels are no input
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,15 +76,18 @@ def evidence(counts: np.ndarray, docs: np.ndarray) -> np.ndarray:
 class Evidence:
     """Tables of the evidence that words and grams carry."""
 
-    def __init__(self, reader: Reader, texts: list[np.ndarray], toxic: np.ndarray):
-        self.reader = reader
+    def __init__(self, reader: Reader, words: np.ndarray, grams: np.ndarray):
+        self.reader, self.words, self.grams = reader, words, grams
+
+    @classmethod
+    def of(cls, reader: Reader, texts: list[np.ndarray], toxic: np.ndarray) -> Evidence:
         words, grams = np.zeros((2, WORD_BUCKETS), np.float32), np.zeros((2, GRAM_BUCKETS), np.float32)
         for text, label in zip(texts, toxic.tolist()):
             _, word, _, _, gram = reader.read([text])
             words[label, np.unique(word)] += 1
             grams[label, np.unique(gram)] += 1
         docs = np.bincount(toxic, minlength=2)
-        self.words, self.grams = evidence(words, docs), evidence(grams, docs)
+        return cls(reader, evidence(words, docs), evidence(grams, docs))
 
     def inputs(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The network's inputs per word, and the number of words of each text."""
@@ -205,6 +209,20 @@ class ToxicityModel:
     def __init__(self, evidence: Evidence | None, network: Network | None, slope: float, offset: float):
         self.evidence, self.network, self.slope, self.offset = evidence, network, slope, offset
 
+    def numbers(self) -> dict:
+        """Everything that was learned, as arrays and numbers."""
+        learned = {"words": self.evidence.words, "grams": self.evidence.grams, "weights": self.network.p} if self.network else {}
+        return {"slope": self.slope, "offset": self.offset, **learned}
+
+    @classmethod
+    def from_numbers(cls, slope: float, offset: float, words: np.ndarray | None = None, grams: np.ndarray | None = None,
+                     weights: dict | None = None) -> ToxicityModel:
+        if weights is None:
+            return cls(None, None, slope, offset)
+        network = Network()
+        network.p = weights
+        return cls(Evidence(Reader(), words, grams), network, slope, offset)
+
     @staticmethod
     def highest(evidence: Evidence, network: Network, texts: list[np.ndarray]) -> np.ndarray:
         """The highest window score of each text."""
@@ -243,7 +261,7 @@ def fit_model(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) ->
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(None, None, 0.0, float(toxic[0]) if len(toxic) else 0.0)
     reader, half = Reader(), np.arange(len(texts)) % 2
-    sides = [Evidence(reader, [t for t, h in zip(texts, half) if h != side], toxic[half != side]) for side in (0, 1)]
+    sides = [Evidence.of(reader, [t for t, h in zip(texts, half) if h != side], toxic[half != side]) for side in (0, 1)]
     weight = np.where(toxic == 1, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
     xs, fills, ys = [], [], []
     for i, text in enumerate(texts):
@@ -261,7 +279,7 @@ def fit_model(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) ->
     for side in (0, 1):
         rows = np.flatnonzero(half == side)
         score[rows] = ToxicityModel.highest(sides[side], network, [texts[i] for i in rows])
-    return ToxicityModel(Evidence(reader, texts, toxic), network, *calibrate(score, toxic, weight))
+    return ToxicityModel(Evidence.of(reader, texts, toxic), network, *calibrate(score, toxic, weight))
 
 
 def held_out(doc_id):
@@ -280,10 +298,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_toxic: int = 2000,
     share = usable.agg(F.avg("toxic")).first()[0] or 0.0
     part = [usable.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
             for label, most in ((1, sample_toxic), (0, sample_clean))]
+    # A fixed order that separates neighbouring ids; ids may be texts.
+    number = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("doc_id"))
+    shuffled = F.pmod(F.pmod(number, F.lit(1_000_003)) * 7919, F.lit(1_000_003))
     rows = (docs.select("doc_id", text_of(docs).cast("binary").alias("content")).join(F.broadcast(part[0].unionByName(part[1])), "doc_id")
-            .select("doc_id", "toxic", "content").collect())
-    rows.sort(key=lambda r: (int(r[0]) * 7919 % 1_000_003, r[0], r[1], len(r[2])))
-    return fit_model([np.frombuffer(r[2], np.uint8) for r in rows], np.array([r[1] for r in rows], np.int64), share)
+            .select(shuffled.alias("order"), F.xxhash64("doc_id", "content").alias("tie"), F.col("toxic").cast("long").alias("toxic"), "content"))
+
+    def fit(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        read = sorted((row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3)), byte_cells(batch.column(3)))),
+                      key=lambda row: row[:3])
+        model = fit_model([row[3] for row in read], np.array([row[2] for row in read], np.int64), share)
+        yield pa.record_batch([pa.array([pickle.dumps(model.numbers())], pa.binary())], names=["model"])
+
+    # The sample goes to one task, which its bounds allow; only the model comes back to the driver.
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return ToxicityModel.from_numbers(**pickle.loads(fitted.model)) if fitted else fit_model([], np.zeros(0, np.int64), share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
