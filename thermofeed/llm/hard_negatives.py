@@ -22,6 +22,9 @@ from .common import stored
 from .vector_search import DEALS, products
 
 LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+# Vectors in a leaf, as far as the number of split points allows; smaller leaves have narrower distance ranges.
+LEAF_ROWS = 512
+MOST_SPLITS = 32
 # Scores looked at in one go, one cell each.
 CELLS = 2_000_000
 LEAF = "node int, leaf int, vec_id long, label long, whole array<long>"
@@ -225,7 +228,7 @@ def mine_hard_negatives(vectors: DataFrame, folder: str, every: int = 50, positi
     if not rows:
         return vectors.sparkSession.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id", "label", "whole").limit(sample_rows).toArrow().sort_by("vec_id").combine_chunks()
-    arity = int(np.clip(round((rows / block_rows) ** 0.5), 2, 16))
+    arity = int(np.clip(round((rows / LEAF_ROWS) ** 0.5), 2, MOST_SPLITS))
     tree = SplitTree(sample.column("vec_id").to_numpy(), sample.column("label").to_numpy(), as_matrix(sample.column("whole").combine_chunks()), longest, arity)
     blocks = stored(in_blocks(points, tree, block_rows), folder, "blocks")
 
