@@ -77,6 +77,22 @@ def test_shards_are_near_equal_contiguous_and_gapless(spark):
     assert Counter((r.doc_id, r.shard, r.slot) for r in whole.collect()) == Counter((r.doc_id, r.shard, r.slot) for r in got)
 
 
+def test_equal_texts_share_a_shard_if_one_has_room(spark):
+    # Made-up texts: many single ones, groups of up to nine tenths of a shard, and one larger than a shard.
+    copies = {"g%d " % n * 20: n for n in (700, 500, 400, 90, 60, 3, 2)} | {"larger than a shard " * 5: 4000}
+    texts = [f"{i} " * 40 for i in range(2500)] + [t for t, n in copies.items() for _ in range(n)]
+    got = plan_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), tempfile.mkdtemp() + "/w", 6).collect()
+    held, slots, of_text = Counter(), defaultdict(list), defaultdict(set)
+    for r in got:
+        held[r.shard] += r["size"]
+        slots[r.shard].append(r.slot)
+        of_text[texts[r.doc_id]].add(r.shard)
+    room = sum(held.values()) / 6
+    assert {t for t, s in of_text.items() if len(s) > 1} == {t for t, n in copies.items() if n * (len(t) + 8) > room} != set()
+    assert max(held.values()) <= 1.02 * room and min(held.values()) >= 0.98 * room
+    assert len(slots) == 6 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert plan_mix(empty, tempfile.mkdtemp() + "/w").collect() == [] and mix_sources(empty, tempfile.mkdtemp() + "/w").collect() == []
