@@ -54,6 +54,7 @@ def brute_bytes(texts, window):
 @pytest.mark.parametrize("together", [repeats.COMPARED_TOGETHER, 2])
 def test_repeated_bytes_match_a_full_count(spark, monkeypatch, together):
     monkeypatch.setattr(repeats, "COMPARED_TOGETHER", together)
+    monkeypatch.setattr(repeats, "FEWEST_SPLIT", together)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))

@@ -28,6 +28,9 @@ from .common import BitFilter, byte_cells, mix, stored
 
 # Runs of one name that are compared in one task; names with more are compared by counting windows in a shuffle.
 COMPARED_TOGETHER = 20_000
+# A run with more copies than one in FREQUENT of all runs, and than FEWEST_SPLIT, is joined in several tasks.
+FREQUENT, FEWEST_SPLIT = 100_000, 1000
+PIECES = "array<struct<first:int,count:int>>"
 
 
 class Naming(Protocol):
@@ -98,8 +101,6 @@ def repeated_spans(docs: DataFrame, naming: Naming, folder: str, log2_bits: int
 
     runs = stored(docs.mapInArrow(emit_runs, "name long, run long, row_key long, first int, count int"), folder, "runs")
     copies = stored(runs.groupBy("name", "run").agg(F.count("*").alias("copies")), folder, "copies")
-    whole = runs.join(copies.filter("copies > 1").select("name", "run"), ["name", "run"]).select("row_key", "first", "count")
-
     partly = (copies.groupBy("name").agg(F.count("*").alias("texts"), F.min("copies").alias("fewest"))
               .filter("texts > 1 and fewest = 1"))
     unequal = BitFilter.of(partly, "name", log2_bits)
@@ -121,13 +122,26 @@ def repeated_spans(docs: DataFrame, naming: Naming, folder: str, log2_bits: int
 
     contexts = stored(docs.mapInArrow(emit_contexts, "name long, run long, context binary").dropDuplicates(["name", "run"]),
                       folder, "contexts")
-    part = _repeats_in_part(contexts, naming).join(copies.filter("copies = 1").select("name", "run"), ["name", "run"])
-    part = (runs.join(part, ["name", "run"]).select("row_key", "first", F.explode("pieces").alias("piece"))
-            .select("row_key", (F.col("first") + F.col("piece.first")).alias("first"), F.col("piece.count").alias("count")))
-    return whole.unionByName(part).groupBy("row_key").agg(F.collect_set(F.struct("first", "count")).alias("spans"))
+    part = _repeats_in_part(contexts, naming).join(copies.filter("copies = 1"), ["name", "run"])
+    whole = copies.filter("copies > 1").withColumn("pieces", F.lit(None).cast(PIECES))
+    everything = F.array(F.struct(F.lit(0).alias("first"), "count"))
+    return (_join_runs(runs, whole.unionByName(part), copies).select("row_key", "first", F.explode(F.coalesce("pieces", everything)).alias("piece"))
+            .groupBy("row_key").agg(F.collect_set(F.struct((F.col("first") + F.col("piece.first")).alias("first"), "piece.count")).alias("spans")))
 
 
-PIECES = "array<struct<first:int,count:int>>"
+def _join_runs(runs: DataFrame, found: DataFrame, copies: DataFrame) -> DataFrame:
+    """``runs`` with the ``found`` row of their name and run. The copies of a frequent run are dealt over many tasks.
+
+    Frequent runs have more than one in ``FREQUENT`` of all rows, so there are fewer of them than that, however large the corpus.
+    """
+    total = copies.agg(F.sum("copies")).first()[0] or 0
+    together = max(FEWEST_SPLIT, total // FREQUENT + 1)
+    deals = F.ceil(F.col("copies") / together)
+    frequent = copies.filter(F.col("copies") > together).select("name", "run", deals.alias("deals"))
+    dealt = (runs.join(F.broadcast(frequent), ["name", "run"], "left")
+             .withColumn("deal", F.pmod(F.xxhash64("row_key", "first"), F.coalesce("deals", F.lit(1)))).drop("deals"))
+    repeated = found.select("name", "run", "pieces", F.explode(F.sequence(F.lit(0).cast("long"), deals - 1)).alias("deal"))
+    return dealt.join(repeated, ["name", "run", "deal"])
 
 
 def _pieces(flags: np.ndarray) -> list[dict]:
