@@ -1,5 +1,7 @@
 """Benchmark items in documents: copied, with changed values, and absent."""
 
+import random
+import re
 import tempfile
 
 from thermofeed.llm.decontamination import benchmark_matches, drop_contaminated
@@ -70,3 +72,38 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert benchmark_matches(docs.limit(0), benchmark, tempfile.mkdtemp() + "/w").collect() == []
     assert drop_contaminated(docs, benchmark.limit(0), tempfile.mkdtemp() + "/w").count() == 1
+
+
+def test_matches_agree_with_a_plain_comparison_of_all_windows(spark):
+    """Made-up texts in small letters, where a document gives each number of an item one other number throughout."""
+    rnd = random.Random(9)
+    words = ["".join(rnd.choice("bdfglmnprstv") + rnd.choice("aeiou") for _ in range(3)) for _ in range(400)]
+    plain = lambda n: [rnd.choice(words) for _ in range(n)]
+    items, docs = [], []
+    for i in range(12):
+        item = plain(rnd.choice([9, 20, 60]))
+        for j in range(4, len(item), 9):
+            item[j] = str(1000 * i + j)
+        items.append(item)
+    for _ in range(300):
+        text = plain(rnd.choice([0, 5, 80]))
+        for item in rnd.sample(items, rnd.choice([0, 1, 2])):
+            first = rnd.randrange(len(item) // 2)
+            shift = rnd.choice([0, 50_000])
+            part = item[first:first + rnd.choice([8, 15, 60])]
+            text += [str(int(w) + shift) if w.isdigit() else w for w in part] + plain(rnd.choice([1, 30]))
+        docs.append(text)
+
+    def windows(tokens):
+        form = [re.sub("[0-9]+", "#", w) for w in tokens]
+        return [tuple(form[i:i + 8]) for i in range(len(form) - 7)]
+
+    expected = {}
+    for d, text in enumerate(docs):
+        for i, item in enumerate(items):
+            found = sum(w in set(windows(text)) for w in windows(item))
+            if found and found >= 0.4 * len(windows(item)):
+                expected[d, i] = found, len(windows(item))
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id): (r.matched_windows, r.item_windows) for r in benchmark_matches(*tables, tempfile.mkdtemp() + "/w").collect()}
+    assert len(expected) > 50 and got == expected

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from thermofeed.llm.toxicity import Network, drop_toxic, held_out, score_toxicity, train_toxicity
+from thermofeed.llm.toxicity import Network, Reader, Vectors, drop_toxic, held_out, score_toxicity, train_toxicity
 
 
 def test_gradients_match_differences():
@@ -27,6 +27,29 @@ def test_gradients_match_differences():
         assert abs((above - below) / 2e-3 - gradient[name][at]) < 2e-3, name
 
 
+def test_gradients_reach_inputs_and_vectors():
+    rnd = np.random.default_rng(2)
+    vectors, net = Vectors(), Network(8)
+    vectors.p, net.p = ({k: v.astype(np.float64) for k, v in part.p.items()} for part in (vectors, net))
+    _, *read = Reader().read([np.frombuffer(b"One word, another word and a longerword", np.uint8)])
+    word, first, end, gram = read
+    filled, y = np.ones((1, len(word)), bool), np.ones(1, np.float32)
+
+    def loss():
+        return net.gradients(vectors.of(*read)[None], filled, y, y)[0]
+
+    d = net.gradients(vectors.of(*read)[None], filled, y, y)[1]["x"][0]
+    gradient = vectors.gradients(word, end - first, np.concatenate([gram[a:b] for a, b in zip(first, end)]), d)
+    for name, bucket in (("words", word[1]), ("grams", gram[first[3]])):
+        at = bucket & (len(vectors.p[name]) - 1), rnd.integers(4)
+        vectors.p[name][at] += 1e-2
+        above = loss()
+        vectors.p[name][at] -= 2e-2
+        below = loss()
+        vectors.p[name][at] += 1e-2
+        assert gradient[name][at] != 0 and abs((above - below) / 2e-2 - gradient[name][at]) < 1e-4, name
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rnd = random.Random(6)
     word = lambda: "".join(rnd.choice(["ka", "lo", "mi", "ter", "sun"]) for _ in range(rnd.randint(1, 3)))

@@ -1,10 +1,11 @@
 """Toxicity scores from a small recurrent network, trained here in numpy.
 
-A text is read as words, each with three inputs: how much more often toxic
-documents hold the word, and the strongest and the average such evidence of its
-character 5-grams. A bidirectional gated recurrent network with attention pooling
-scores all overlapping windows of a text; the highest window score, calibrated, is
-the text's. Only texts are read: ids, languages, sources and labels are no inputs.
+A text is read as words. Each brings a learned vector of the word, a learned vector of
+its characters (the mean over its 5-grams), and three figures: how much more often toxic
+documents hold the word, and the strongest and the average such evidence of its 5-grams.
+A bidirectional gated recurrent network with attention pooling scores all overlapping
+windows of a text; the highest window score, calibrated, is the text's. The vectors are
+trained with the network. Only texts are read: ids, languages, sources and labels are no inputs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,14 @@ from .repeats import in_chunks
 
 WINDOW, STEP, HIDDEN = 64, 32, 8
 WORD_BUCKETS, GRAM_BUCKETS = 2 ** 18, 2 ** 20
+# Learned vectors of words and of grams: how many of each, which buckets share, and their length.
+VECTORS, VECTOR_SIZE = 2 ** 12, 4
+# Figures of evidence that each word brings.
+FIGURES = 3
+# The share of words whose vectors are hidden in a training step, so that the network can't learn its examples by heart.
+HIDDEN_WORDS = 0.5
+# Vectors learn at this share of the network's rate, and every step draws them to 0 by this share.
+VECTOR_RATE, VECTOR_DECAY = 0.1, 0.003
 BASE = 0xD1342543DE82EF95
 INVERSE = pow(BASE, -1, 2 ** 64)
 # Windows scored at a time.
@@ -89,17 +98,60 @@ class Evidence:
         docs = np.bincount(toxic, minlength=2)
         return cls(reader, evidence(words, docs), evidence(grams, docs))
 
-    def inputs(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The network's inputs per word, and the number of words of each text."""
-        text, word, first, end, gram = self.reader.read(texts)
-        counts = np.bincount(text, minlength=len(texts))
+    def figures(self, word: np.ndarray, first: np.ndarray, end: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """The evidence of each word."""
         if not len(word):
-            return np.zeros((0, 3), np.float32), counts
+            return np.zeros((0, FIGURES), np.float32)
         strength = self.grams[gram]
         bounds = np.stack((first, end), 1).ravel()
         strongest = np.maximum.reduceat(strength, bounds)[::2]
         average = np.add.reduceat(strength, bounds)[::2] / (end - first)
-        return np.stack((self.words[word], strongest, average), 1).astype(np.float32), counts
+        return np.stack((self.words[word], strongest, average), 1).astype(np.float32)
+
+
+class Vectors:
+    """Learned vectors of words and of their characters."""
+
+    def __init__(self, seed: int = 4):
+        rnd = np.random.default_rng(seed)
+        self.p = {name: (0.1 * rnd.standard_normal((VECTORS, VECTOR_SIZE))).astype(np.float32) for name in ("words", "grams")}
+
+    def of(self, word: np.ndarray, first: np.ndarray, end: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """For each word its vector, then the mean vector of its grams, which lie at first .. end - 1."""
+        if not len(word):
+            return np.zeros((0, 2 * VECTOR_SIZE), np.float32)
+        bounds, gram = np.stack((first, end), 1).ravel(), gram & (VECTORS - 1)
+        letters = np.stack([np.add.reduceat(column[gram], bounds)[::2] for column in np.ascontiguousarray(self.p["grams"].T)], 1)
+        return np.concatenate((self.p["words"][word & (VECTORS - 1)], letters / (end - first)[:, None]), 1).astype(np.float32)
+
+    def gradients(self, word: np.ndarray, sizes: np.ndarray, gram: np.ndarray, d: np.ndarray) -> dict:
+        """From the gradient for what ``of`` gave; ``gram`` holds the grams of one word after another."""
+        def sums(at: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.stack([np.bincount(at & (VECTORS - 1), column, VECTORS) for column in values.T], 1)
+
+        return {"words": sums(word, d[:, :VECTOR_SIZE]), "grams": sums(gram, np.repeat(d[:, VECTOR_SIZE:] / sizes[:, None], sizes, 0))}
+
+
+class Examples:
+    """Labelled windows to train on: evidence, and the words and grams whose vectors are learned."""
+
+    def __init__(self):
+        self.figures, self.filled, self.words, self.sizes, self.grams, self.toxic = [], [], [], [], [], []
+
+    def add(self, figures: np.ndarray, filled: np.ndarray, at: np.ndarray, read: tuple, toxic: int) -> None:
+        """One window, whose words stand at ``at`` among the words ``read``."""
+        word, first, end, gram = read
+        self.figures.append(figures)
+        self.filled.append(filled)
+        self.words.append(word[at])
+        self.sizes.append((end - first)[at])
+        self.grams.append(np.concatenate([gram[:0], *(gram[first[i]:end[i]] for i in at.tolist())]))
+        self.toxic.append(toxic)
+
+    def batch(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Figures, filled places, labels, words, numbers of grams and grams of some windows."""
+        return (*(np.stack([part[i] for i in rows]) for part in (self.figures, self.filled)), np.array([self.toxic[i] for i in rows], np.float32),
+                *(np.concatenate([part[i] for i in rows]) for part in (self.words, self.sizes, self.grams)))
 
 
 def windows(inputs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +211,7 @@ class Network:
         return pooled @ self.p["output"] + self.p["offset"][0]
 
     def gradients(self, x: np.ndarray, filled: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, dict]:
-        """Mean loss and its gradient for each parameter."""
+        """Mean loss and its gradient for each parameter and, as ``x``, for the inputs."""
         m: dict = {}
         score = self.forward(x, filled, m)
         loss = float((weight * (np.logaddexp(0, score) - y * score)).mean())
@@ -170,6 +222,7 @@ class Network:
         d_heed = m["heed"] * (along - (m["heed"] * along).sum(0))
         g["attention"] = np.einsum("tb,tbh->h", d_heed, m["states"])
         d_states = m["heed"][:, :, None] * d_pooled + d_heed[:, :, None] * self.p["attention"]
+        d_inputs = []
         for side, ds, xs in (("f", d_states[:, :, :HIDDEN], m["x"]), ("b", d_states[::-1, :, HIDDEN:], m["x"][::-1])):
             weights = self.p["state" + side]
             d_given, d_weights = np.empty((*xs.shape[:2], 3 * HIDDEN), np.float32), np.zeros_like(weights)
@@ -185,50 +238,66 @@ class Network:
                 carried = dh * keep + d_before @ weights.T
             g["state" + side], g["bias" + side] = d_weights, d_given.sum((0, 1))
             g["input" + side] = np.einsum("tbi,tbg->ig", xs, d_given)
+            d_inputs.append(d_given @ self.p["input" + side].T)
+        g["x"] = (d_inputs[0] + d_inputs[1][::-1]).transpose(1, 0, 2)
         return loss, g
 
-    def train(self, x: np.ndarray, filled: np.ndarray, y: np.ndarray, weight: np.ndarray, epochs: int = 12, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam over shuffled batches."""
-        rnd = np.random.default_rng(5)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        turn = 0
-        for epoch in range(epochs):
-            order = rnd.permutation(len(y))
-            for at in range(0, len(y), batch):
-                rows, turn = order[at:at + batch], turn + 1
-                for k, g in self.gradients(x[rows], filled[rows], y[rows], weight[rows])[1].items():
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    square[k] = 0.999 * square[k] + 0.001 * g * g
-                    step = rate * (1 - epoch / epochs) * (mean[k] / (1 - 0.9 ** turn)) / (np.sqrt(square[k] / (1 - 0.999 ** turn)) + 1e-7)
-                    self.p[k] = (self.p[k] - step).astype(np.float32)
+
+def train(network: Network, vectors: Vectors, examples: Examples, epochs: int = 12, batch: int = 128, rate: float = 0.01) -> None:
+    """Fit network and vectors together, by Adam over shuffled batches."""
+    rnd = np.random.default_rng(5)
+    owner = {k: part.p for part in (network, vectors) for k in part.p}
+    mean, square = ({k: np.zeros_like(p[k]) for k, p in owner.items()} for _ in range(2))
+    turn = 0
+    for epoch in range(epochs):
+        order = rnd.permutation(len(examples.toxic))
+        for at in range(0, len(order), batch):
+            turn += 1
+            figures, filled, toxic, word, sizes, gram = examples.batch(order[at:at + batch])
+            ends = np.cumsum(sizes)
+            shown = ((rnd.random(len(word)) >= HIDDEN_WORDS) / (1 - HIDDEN_WORDS)).astype(np.float32)[:, None]
+            x = np.concatenate((figures, np.zeros((*filled.shape, 2 * VECTOR_SIZE), np.float32)), 2)
+            # The last word's end has to lie inside the grams.
+            x[filled, FIGURES:] = shown * vectors.of(word, ends - sizes, ends, np.append(gram, 0))
+            _, g = network.gradients(x, filled, toxic, np.ones(len(toxic), np.float32))
+            g |= vectors.gradients(word, sizes, gram, shown * g.pop("x")[filled, FIGURES:])
+            for k, p in owner.items():
+                mean[k] = 0.9 * mean[k] + 0.1 * g[k]
+                square[k] = 0.999 * square[k] + 0.001 * g[k] * g[k]
+                step = rate * (1 - epoch / epochs) * (mean[k] / (1 - 0.9 ** turn)) / (np.sqrt(square[k] / (1 - 0.999 ** turn)) + 1e-7)
+                if p is vectors.p:
+                    step = VECTOR_RATE * step + VECTOR_DECAY * p[k]
+                p[k] = (p[k] - step).astype(np.float32)
 
 
 class ToxicityModel:
-    """Evidence tables, network and calibration."""
+    """Evidence tables, vectors, network and calibration."""
 
-    def __init__(self, evidence: Evidence | None, network: Network | None, slope: float, offset: float):
-        self.evidence, self.network, self.slope, self.offset = evidence, network, slope, offset
+    def __init__(self, evidence: Evidence | None, vectors: Vectors | None, network: Network | None, slope: float, offset: float):
+        self.evidence, self.vectors, self.network, self.slope, self.offset = evidence, vectors, network, slope, offset
 
     def numbers(self) -> dict:
         """Everything that was learned, as arrays and numbers."""
-        learned = {"words": self.evidence.words, "grams": self.evidence.grams, "weights": self.network.p} if self.network else {}
+        learned = {"words": self.evidence.words, "grams": self.evidence.grams, "vectors": self.vectors.p, "weights": self.network.p} if self.network else {}
         return {"slope": self.slope, "offset": self.offset, **learned}
 
     @classmethod
     def from_numbers(cls, slope: float, offset: float, words: np.ndarray | None = None, grams: np.ndarray | None = None,
-                     weights: dict | None = None) -> ToxicityModel:
+                     vectors: dict | None = None, weights: dict | None = None) -> ToxicityModel:
         if weights is None:
-            return cls(None, None, slope, offset)
-        network = Network()
-        network.p = weights
-        return cls(Evidence(Reader(), words, grams), network, slope, offset)
+            return cls(None, None, None, slope, offset)
+        learned, network = Vectors(), Network(FIGURES + 2 * VECTOR_SIZE)
+        learned.p, network.p = vectors, weights
+        return cls(Evidence(Reader(), words, grams), learned, network, slope, offset)
 
     @staticmethod
-    def highest(evidence: Evidence, network: Network, texts: list[np.ndarray]) -> np.ndarray:
+    def highest(evidence: Evidence, vectors: Vectors, network: Network, texts: list[np.ndarray]) -> np.ndarray:
         """The highest window score of each text."""
         best = np.full(len(texts), -np.inf)
         for begin, chunk in in_chunks(texts, 400_000):
-            x, filled, text = windows(*evidence.inputs(chunk))
+            of, *read = evidence.reader.read(chunk)
+            inputs = np.concatenate((evidence.figures(*read), vectors.of(*read)), 1)
+            x, filled, text = windows(inputs, np.bincount(of, minlength=len(chunk)))
             for at in range(0, len(x), SCORED_TOGETHER):
                 part = slice(at, at + SCORED_TOGETHER)
                 np.maximum.at(best, begin + text[part], network.forward(x[part], filled[part]))
@@ -238,7 +307,7 @@ class ToxicityModel:
         """The probability that each text is toxic."""
         if self.network is None:
             return np.full(len(texts), self.offset)
-        return 1 / (1 + np.exp(-(self.slope * self.highest(self.evidence, self.network, texts) + self.offset)))
+        return 1 / (1 + np.exp(-(self.slope * self.highest(self.evidence, self.vectors, self.network, texts) + self.offset)))
 
 
 def calibrate(score: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -259,27 +328,27 @@ def fit_model(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float) ->
     network doesn't learn to trust words that only its own examples hold.
     """
     if len(set(toxic.tolist())) < 2:
-        return ToxicityModel(None, None, 0.0, float(toxic[0]) if len(toxic) else 0.0)
+        return ToxicityModel(None, None, None, 0.0, float(toxic[0]) if len(toxic) else 0.0)
     reader, half = Reader(), np.arange(len(texts)) % 2
     sides = [Evidence.of(reader, [t for t, h in zip(texts, half) if h != side], toxic[half != side]) for side in (0, 1)]
     weight = np.where(toxic == 1, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
-    xs, fills, ys = [], [], []
+    examples = Examples()
     for i, text in enumerate(texts):
-        x, filled, _ = windows(*sides[half[i]].inputs([text]))
+        _, *read = reader.read([text])
+        places = np.arange(len(read[0]))
+        figures = sides[half[i]].figures(*read)
+        x, filled, _ = windows(figures, np.array([len(places)]))
         # The window with most evidence stands for a toxic text; of a clean text, that one and another.
         strong = int(np.maximum(x, 0).sum((1, 2)).argmax())
         for at in {strong} if toxic[i] else {strong, i % len(x)}:
-            xs.append(x[at])
-            fills.append(filled[at])
-            ys.append(toxic[i])
-    network = Network()
-    ys = np.array(ys, np.float32)
-    network.train(np.stack(xs), np.stack(fills), ys, np.ones(len(ys), np.float32), epochs=max(12, min(200, 60_000 // len(ys))))
+            examples.add(x[at], filled[at], places[at * STEP:at * STEP + WINDOW], read, toxic[i])
+    vectors, network = Vectors(), Network(FIGURES + 2 * VECTOR_SIZE)
+    train(network, vectors, examples, epochs=max(12, min(200, 60_000 // len(examples.toxic))))
     score = np.zeros(len(texts))
     for side in (0, 1):
         rows = np.flatnonzero(half == side)
-        score[rows] = ToxicityModel.highest(sides[side], network, [texts[i] for i in rows])
-    return ToxicityModel(Evidence.of(reader, texts, toxic), network, *calibrate(score, toxic, weight))
+        score[rows] = ToxicityModel.highest(sides[side], vectors, network, [texts[i] for i in rows])
+    return ToxicityModel(Evidence.of(reader, texts, toxic), vectors, network, *calibrate(score, toxic, weight))
 
 
 def held_out(doc_id):
