@@ -6,8 +6,9 @@ import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from thermofeed.llm.personal_data import Marks, find_personal_data, fixed_spans, passes_luhn, proposals, redact, side_by_side
+from thermofeed.llm.personal_data import Marks, find_personal_data, fixed_spans, passes_luhn, proposals, redact, side_by_side, train_selector
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -70,6 +71,14 @@ def test_half_of_the_phone_numbers_lack_a_plus(spark):
         assert [s.kind for s in r.spans] == ([] if r.doc_id % 3 == 2 else ["phone"]), texts[r.doc_id]
 
 
+def test_rare_examples_are_learned_from_all_documents(spark, tmp_path):
+    # Made-up phone numbers in 60 of 60,000 texts: too few to learn from in any third of them.
+    number = F.format_string("(%03d) 555-%04d", F.col("doc_id") % 997, F.col("doc_id") % 9973)
+    text = F.when(F.col("doc_id") % 1000 == 0, F.concat(F.lit("Reach us, tel +1 "), number)).when(F.col("doc_id") % 1000 < 3, F.concat(F.lit("Part number 84"), "doc_id"))
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").withColumn("text", F.coalesce(text, F.lit("no numbers")))
+    assert set(train_selector(docs, str(tmp_path))) == {"phone"}
+
+
 def test_very_long_texts_full_of_numbers():
     # Made-up cards and phone numbers, side by side.
     text = "4111 1111 1111 1111 5500-0000-0000-0004 +49 30 1234567 10.0.0.1, " * 30_000

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import row_key, text_of
+from thermofeed.session import work_dir
+
+from .common import row_key, stored, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -39,6 +42,10 @@ SPELLED_MARK = re.compile(r"[(\[{](?:at|dot)[)\]}]|\x20dot\x20", re.I)
 CUES = (("mail", "contact", "write to"), ("ip", "host", "server", "address"), ("card", "visa", "credit", "pay"), ("tel", "phone", "call", "fax", "mobile"))
 # Words before numbers that are no phone numbers.
 OTHER_NUMBERS = re.compile(r"\b(?:part|order|invoice|serial|article|item|account|isbn|issn|version|ticket|reference|ref|number|no|nr|id|sku)\b[\x20.:#]*$|[$#=\x22'€£]\x20?$", re.I)
+# Features of a span, and the value from which on they count as equal.
+FEATURES, LARGEST = 15, 511
+# Gradients are added in units of 1 / UNITS, scores are told apart in steps of 1 / STEPS.
+UNITS, STEPS = 2 ** 20, 100_000
 
 Span = tuple[str, int, int]
 
@@ -183,58 +190,43 @@ def evidence(text: str, span: Span, known: Marks) -> bool | None:
     return True if re.search(rf"\b(?:{'|'.join(cues)})\w*[\x20.:]*$", before, re.I) else None
 
 
-def features(text: str, span: Span) -> list[float]:
+def features(text: str, span: Span) -> list[int]:
     """Format of a span and its neighbours, leaving out a country code, which the fixed pattern for phones asks for."""
     _, start, end = span
     body = COUNTRY.sub("", text[start:end])
     groups = [len(g) for g in re.split(r"[^0-9]+", body) if g] or [0]
-    return [len(body), sum(groups), len(groups), min(groups), max(groups), groups[0], groups[-1], body.count(" "), body.count("-"),
-            body.count("."), body.count("("), sum(c.isalpha() for c in body), len(set(body)),
-            float(text[start - 1:start].isalnum()), float(text[end:end + 1].isalnum())]
+    found = [len(body), sum(groups), len(groups), min(groups), max(groups), groups[0], groups[-1], body.count(" "), body.count("-"),
+             body.count("."), body.count("("), sum(c.isalpha() for c in body), len(set(body)),
+             int(text[start - 1:start].isalnum()), int(text[end:end + 1].isalnum())]
+    return [min(value, LARGEST) for value in found]
 
 
 class BoostedTrees:
-    """Gradient boosting of two-level trees for a yes-or-no question."""
-
-    def __init__(self, rounds: int = 40, rate: float = 0.3, leaf: float = 1.0):
-        self.rounds, self.rate, self.leaf, self.trees, self.start = rounds, rate, leaf, [], 0.0
-
-    def _split(self, x, gradient, weight, rows):
-        """The best test of one node: feature, limit."""
-        best, chosen = 1e-6, None
-        total = gradient[rows].sum() ** 2 / (weight[rows].sum() + self.leaf)
-        for j in range(x.shape[1]):
-            order = rows[np.argsort(x[rows, j], kind="stable")]
-            values, g, w = x[order, j], np.cumsum(gradient[order]), np.cumsum(weight[order])
-            cuts = np.flatnonzero(values[1:] > values[:-1])
-            if len(cuts):
-                gain = g[cuts] ** 2 / (w[cuts] + self.leaf) + (g[-1] - g[cuts]) ** 2 / (w[-1] - w[cuts] + self.leaf) - total
-                if gain.max() > best:
-                    best, at = gain.max(), cuts[gain.argmax()]
-                    chosen = j, (values[at] + values[at + 1]) / 2
-        return chosen
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
-        self.start = float(np.log(share / (1 - share)))
-        score = np.full(len(y), self.start)
-        for _ in range(self.rounds):
-            p = 1 / (1 + np.exp(-score))
-            gradient, weight = y - p, p * (1 - p)
-            root = self._split(x, gradient, weight, np.arange(len(y)))
-            if root is None:
-                break
-            upper = x[:, root[0]] > root[1]
-            sides = []
-            for side in (~upper, upper):
-                rows = np.flatnonzero(side)
-                test = self._split(x, gradient, weight, rows) or (0, np.inf)
-                above = x[rows, test[0]] > test[1]
-                values = [self.rate * gradient[r].sum() / (weight[r].sum() + self.leaf) for r in (rows[~above], rows[above])]
-                sides.append((*test, *values))
-            self.trees.append((*root, *sides))
-            score += self._one(self.trees[-1], x)
-        return self
+    """Gradient boosting of two-level trees for a yes-or-no question, grown from sums over all examples."""
+
+    def __init__(self, share: float, rate: float = 0.3, leaf: float = 1.0):
+        share = min(max(share, 1e-3), 1 - 1e-3)
+        self.rate, self.leaf, self.trees, self.start = rate, leaf, [], float(np.log(share / (1 - share)))
+
+    def best_test(self, gradient: np.ndarray, weight: np.ndarray) -> tuple[int, float] | None:
+        """The best test of one node, feature and limit, from its sums by feature and value."""
+        below, light = np.cumsum(gradient, 1), np.cumsum(weight, 1)
+        above, heavy = below[:, -1:] - below, light[:, -1:] - light
+        gain = below ** 2 / (light + self.leaf) + above ** 2 / (heavy + self.leaf) - below[0, -1] ** 2 / (light[0, -1] + self.leaf)
+        feature, value = np.unravel_index(gain.argmax(), gain.shape)
+        if gain[feature, value] <= 1e-6:
+            return None
+        following = value + 1 + np.flatnonzero(weight[feature, value + 1:])[:1].sum()
+        return int(feature), float(value + following) / 2
+
+    def grow(self, root: tuple[int, float], gradient: np.ndarray, weight: np.ndarray) -> None:
+        """Add a tree, given its first test and the sums on both sides of it."""
+        sides = []
+        for g, w in zip(gradient, weight):
+            feature, limit = self.best_test(g, w) or (0, np.inf)
+            high = np.arange(g.shape[1]) > limit
+            sides.append((feature, limit, *(self.rate * g[feature, part].sum() / (w[feature, part].sum() + self.leaf) for part in (~high, high))))
+        self.trees.append((*root, *sides))
 
     @staticmethod
     def _one(tree, x: np.ndarray) -> np.ndarray:
@@ -246,60 +238,129 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-(self.start + sum((self._one(t, x) for t in self.trees), np.zeros(len(x))))))
 
 
-def calibrated(scores: np.ndarray, right: np.ndarray, precision: float) -> float:
+def calibrated(scores: np.ndarray, right: np.ndarray, every: np.ndarray, precision: float) -> float:
     """The lowest threshold from which on at least ``precision`` of the selected spans are right; above 1 if there is none.
 
-    It is not below the scores of all but a twentieth of the right spans: rare forms say little about others that score alike.
+    Takes distinct scores, ascending, with their numbers of right and of all spans. The threshold is not below the scores
+    of all but a twentieth of the right spans: rare forms say little about others that score alike.
     """
-    usual = np.quantile(scores[right > 0], 0.05, method="lower") if right.any() else 2.0
-    order = np.argsort(-scores, kind="stable")
-    scores, share = scores[order], np.cumsum(right[order]) / np.arange(1, len(order) + 1)
-    last_of_score = np.append(scores[1:] < scores[:-1], True)[:len(scores)]
-    good = np.flatnonzero((share >= precision) & last_of_score)
-    return float(max(scores[good[-1]], usual)) if len(good) else 2.0
+    if not right.sum():
+        return 2.0
+    usual = scores[np.searchsorted(np.cumsum(right), (right.sum() - 1) // 20, side="right")]
+    good = np.flatnonzero(np.cumsum(right[::-1]) >= precision * np.cumsum(every[::-1]))
+    return float(max(scores[::-1][good[-1]], usual)) if len(good) else 2.0
 
 
-def train_selector(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int = 100_000, precision: float = 0.98, least_examples: int = 20) -> dict:
-    """Trees and threshold for each kind with enough examples, from at most ``sample_docs`` documents and ``sample_spans`` spans in them.
+def labelled_examples(docs: DataFrame) -> DataFrame:
+    """Every proposed or known span of all documents by its kind, format and evidence; equal ones are one row with their number ``n``.
 
-    The sample holds the documents with the smallest row keys. One in three is kept apart for the threshold.
-    Unclear spans count as wrong while the trees learn, which lowers the scores of all spans of a form
-    alike, and are left out when the threshold is set.
+    One document in three is ``held`` apart for the threshold.
     """
-    keyed = docs.select(row_key(docs).alias("row_key"), text_of(docs).alias("text"))
-    sample = keyed.join(F.broadcast(keyed.select("row_key").distinct().orderBy("row_key").limit(sample_docs)), "row_key")
-
     def examples(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            rows = []
+            number: Counter = Counter()
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 fixed, stretches = fixed_spans(text)
                 known = fixed + side_by_side(text, stretches, fixed)
                 spans, known = set(proposals(text, stretches)) | set(known), Marks(text, known)
-                for span in sorted(spans, key=in_order):
-                    rows.append((key, span[0], evidence(text, span, known), features(text, span)))
-            if rows:
-                keys, kinds, right, found = zip(*rows)
-                yield pa.record_batch([pa.array(keys), pa.array(kinds), pa.array(right, pa.bool_()), pa.array(found)], names=["row_key", "kind", "right", "features"])
-
-    rows = sample.mapInArrow(examples, "row_key long, kind string, right boolean, features array<double>")
-    rows = rows.orderBy(F.xxhash64("row_key", "kind", "features"), "row_key", "kind", "features").limit(sample_spans).collect()
-    rows.sort(key=lambda r: (r["row_key"], r["kind"], r["features"]))
+                number.update((KINDS.index(span[0]), key % 3 == 0, evidence(text, span, known), tuple(features(text, span))) for span in spans)
+            if number:
+                kinds, held, right, found = zip(*number)
+                yield pa.record_batch([pa.array(kinds, pa.int32()), pa.array(held), pa.array(right, pa.bool_()), pa.array(map(list, found), pa.list_(pa.int32())),
+                                       pa.array(number.values(), pa.int64())], names=["kind", "held", "right", "features", "n"])
+
+    rows = docs.select(row_key(docs).alias("row_key"), text_of(docs).alias("text"))
+    return rows.mapInArrow(examples, "kind int, held boolean, right boolean, features array<int>, n long") \
+        .groupBy("kind", "held", "right", "features").agg(F.sum("n").alias("n"))
+
+
+def by_kind(batches: Iterator, models: dict[int, BoostedTrees]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Features, right or not, and number of the examples in Arrow batches (kind, right, features, n), for each kind with a model."""
+    for batch in batches:
+        kinds, right, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 3))
+        x = batch.column(2).flatten().to_numpy().reshape(len(kinds), -1) if len(kinds) else np.zeros((0, 1), int)
+        for kind in models:
+            own = kinds == kind
+            if own.any():
+                yield kind, x[own], right[own].astype(float), n[own]
+
+
+def sums_by_value(examples: DataFrame, models: dict[int, BoostedTrees], roots: dict[int, tuple[int, float]]) -> dict[int, np.ndarray]:
+    """For each kind the sums of gradients and weights over all examples, by side of the first test, feature and value.
+
+    They are whole multiples of a small unit, so that they do not depend on the order of adding.
+    """
+    def sums(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        total = {}
+        for kind, x, right, n in by_kind(batches, models):
+            p = models[kind].probability(x)
+            feature, limit = roots.get(kind, (0, np.inf))
+            width = x.shape[1]
+            cells = (((x[:, feature] > limit)[:, None] * width + np.arange(width)) * (LARGEST + 1) + x).ravel()
+            both = [np.bincount(cells, np.repeat(np.rint(v * UNITS) * n, width), 2 * width * (LARGEST + 1)) for v in (right - p, p * (1 - p))]
+            total[kind] = total.get(kind, 0) + np.array(both).astype(np.int64)
+        for kind, (gradient, weight) in total.items():
+            cells = np.flatnonzero((gradient != 0) | (weight != 0))
+            yield pa.record_batch([pa.array(np.full(len(cells), kind, np.int32)), pa.array(cells), pa.array(gradient[cells]), pa.array(weight[cells])],
+                                  names=["kind", "cell", "gradient", "weight"])
+
+    rows = examples.mapInArrow(sums, "kind int, cell long, gradient long, weight long") \
+        .groupBy("kind", "cell").agg(F.sum("gradient"), F.sum("weight")).collect()
+    found = {kind: np.zeros((2, 2 * FEATURES * (LARGEST + 1))) for kind in models}
+    for kind, cell, gradient, weight in rows:
+        found[kind][:, cell] = gradient / UNITS, weight / UNITS
+    return {kind: both.reshape(2, 2, FEATURES, LARGEST + 1) for kind, both in found.items()}
+
+
+def scores_of(examples: DataFrame, models: dict[int, BoostedTrees]) -> DataFrame:
+    """Numbers of right and of all examples by kind and score, in steps of 1 / ``STEPS``."""
+    def scores(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for kind, x, right, n in by_kind(batches, models):
+            steps = np.floor(models[kind].probability(x) * STEPS).astype(np.int64)
+            yield pa.record_batch([pa.array(np.full(len(n), kind, np.int32)), pa.array(steps), pa.array((right * n).astype(np.int64)), pa.array(n)],
+                                  names=["kind", "step", "right", "n"])
+
+    return examples.mapInArrow(scores, "kind int, step long, right long, n long").groupBy("kind", "step").agg(F.sum("right").alias("right"), F.sum("n").alias("n"))
+
+
+def train_selector(docs: DataFrame, folder: str, precision: float = 0.98, least_examples: int = 20, rounds: int = 40) -> dict:
+    """Trees and threshold for each kind with enough examples, learned from all documents.
+
+    The examples stay in a table under ``folder``; each level of the trees takes one pass over it, for all kinds
+    at once, and only sums by feature and value come back. Unclear spans count as wrong while the trees learn, which lowers the scores of all
+    spans of a form alike, and are left out when the threshold is set.
+    """
+    examples = stored(labelled_examples(docs), folder, "examples")
+    columns = ["kind", F.coalesce("right", F.lit(False)).alias("right"), "features", "n"]
+    learned, held = examples.filter("not held").select(*columns), examples.filter("held and right is not null").select(*columns)
+    counts = {r["kind"]: r for r in examples.groupBy("kind").agg(
+        F.sum(F.expr("if(held, 0, n)")).alias("n"), F.sum(F.expr("if(right and not held, n, 0)")).alias("right"),
+        F.sum(F.expr("if(right and held, n, 0)")).alias("held_right")).collect()}
+    models = {kind: BoostedTrees(r["right"] / r["n"]) for kind, r in counts.items() if r["right"] >= least_examples and r["held_right"] >= least_examples / 4}
+    growing = dict(models)
+    for _ in range(rounds):
+        if not growing:
+            break
+        roots = {kind: growing[kind].best_test(gradient[0], weight[0]) for kind, (gradient, weight) in sums_by_value(learned, growing, {}).items()}
+        growing = {kind: model for kind, model in growing.items() if roots[kind]}
+        if growing:
+            for kind, (gradient, weight) in sums_by_value(learned, growing, roots).items():
+                growing[kind].grow(roots[kind], gradient, weight)
+    scores = sorted(scores_of(held, models).collect()) if models else []
     selectors = {}
-    for kind in KINDS:
-        own = [r for r in rows if r["kind"] == kind]
-        x, y = np.array([r["features"] for r in own]), np.array([bool(r["right"]) for r in own], float)
-        clear = np.array([r["right"] is not None for r in own], bool)
-        held = np.array([r["row_key"] % 3 == 0 for r in own], bool)
-        if y[~held].sum() >= least_examples and y[held].sum() >= least_examples / 4:
-            trees = BoostedTrees().fit(x[~held], y[~held])
-            selectors[kind] = trees, calibrated(trees.probability(x[held & clear]), y[held & clear], precision)
+    for kind, model in models.items():
+        steps, right, every = np.array([r[1:] for r in scores if r[0] == kind]).T
+        selectors[KINDS[kind]] = model, calibrated(steps / STEPS, right, every, precision)
     return selectors
 
 
-def find_personal_data(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """Spans of personal data in each row of ``docs`` (doc_id, text).
 
     Returns doc_id, fixed and spans, both arrays of (kind, start, end) in code points, end exclusive, by
@@ -307,7 +368,7 @@ def find_personal_data(docs: DataFrame, sample_docs: int = 20_000, precision: fl
     trees select beside them. A null or empty text has none; rows without an id and repeated rows
     are read like others. Where a kind has too few examples to learn from, only its fixed pattern counts.
     """
-    selectors = train_selector(docs, sample_docs, precision=precision)
+    selectors = train_selector(docs, work_dir(docs.sparkSession, "personal_data"), precision)
     rows = docs.select("doc_id", text_of(docs).alias("text"))
     kind_of_span = "array<struct<kind:string,start:int,end:int>>"
 
