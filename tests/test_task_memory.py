@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from thermofeed.operators.ranking import top_k_per_group
 from thermofeed.streaming.readings import sensor_sessions
 
 
@@ -25,3 +26,15 @@ def first_step(df, capsys, *steps):
 
 def test_days_of_a_room_meet_before_sessions_are_sorted(table, capsys):
     assert first_step(sensor_sessions(table), capsys, "Sort [", "Exchange hashpartitioning") == "Exchange hashpartitioning"
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_only_rows_near_the_best_are_sorted(table, capsys, descending):
+    best = top_k_per_group(table, ["room_id"], "temp", 3, ["id", "noted_date"], descending)
+    assert first_step(best, capsys, "Sort [", "Join") == "Join"
+    want = set()
+    for room in {r.room_id for r in table.collect()}:
+        own = [r for r in table.collect() if r.room_id == room]
+        own.sort(key=lambda r: (r.temp is None, (-r.temp if descending else r.temp) if r.temp is not None else 0, r.id, r.noted_date))
+        want |= {(*r, rank) for rank, r in enumerate(own[:3], 1)}
+    assert {tuple(r) for r in best.collect()} == want
