@@ -5,6 +5,7 @@ import random
 import pytest
 
 from thermofeed.operators.ranking import top_k_per_group
+from thermofeed.operators.sets import distinct_rows
 from thermofeed.streaming.readings import sensor_sessions
 
 
@@ -24,6 +25,11 @@ def first_step(df, capsys, *steps):
     return max(steps, key=plan.rfind)
 
 
+def test_rows_are_dealt_before_they_are_compared(table, capsys):
+    assert first_step(distinct_rows(table), capsys, "Aggregate(", "Exchange hashpartitioning") == "Exchange hashpartitioning"
+    assert distinct_rows(table).count() == len({tuple(r) for r in table.collect()})
+
+
 def test_days_of_a_room_meet_before_sessions_are_sorted(table, capsys):
     assert first_step(sensor_sessions(table), capsys, "Sort [", "Exchange hashpartitioning") == "Exchange hashpartitioning"
 
