@@ -5,7 +5,7 @@ import random
 import pytest
 
 from thermofeed.operators.ranking import top_k_per_group
-from thermofeed.operators.sets import distinct_rows
+from thermofeed.operators.sets import distinct_rows, one_per_key
 from thermofeed.streaming.readings import sensor_sessions
 
 
@@ -30,6 +30,11 @@ def test_rows_are_dealt_before_they_are_compared(table, capsys):
     assert distinct_rows(table).count() == len({tuple(r) for r in table.collect()})
 
 
+def test_ids_are_dealt_before_they_are_compared(table, capsys):
+    assert first_step(one_per_key(table, "id"), capsys, "Aggregate(", "Exchange hashpartitioning") == "Exchange hashpartitioning"
+    assert sorted(r.id for r in one_per_key(table, "id").collect()) == list(range(350))
+
+
 def test_days_of_a_room_meet_before_sessions_are_sorted(table, capsys):
     assert first_step(sensor_sessions(table), capsys, "Sort [", "Exchange hashpartitioning") == "Exchange hashpartitioning"
 
