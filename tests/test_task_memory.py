@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from thermofeed.operators import sets
 from thermofeed.operators.ranking import top_k_per_group
 from thermofeed.operators.sets import distinct_rows, one_per_key
 from thermofeed.streaming.readings import sensor_sessions
@@ -35,6 +36,12 @@ def test_ids_are_dealt_before_they_are_compared(table, capsys):
     assert sorted(r.id for r in one_per_key(table, "id").collect()) == list(range(350))
 
 
+@pytest.mark.parametrize("single", [distinct_rows, lambda df: one_per_key(df, "id")])
+def test_more_rows_are_compared_in_more_tasks(table, monkeypatch, single):
+    monkeypatch.setattr(sets, "ROWS_PER_TASK", 20, raising=False)
+    assert single(table).rdd.getNumPartitions() == table.count() // 20 + 2
+
+
 def test_days_of_a_room_meet_before_sessions_are_sorted(table, capsys):
     assert first_step(sensor_sessions(table), capsys, "Sort [", "Exchange hashpartitioning") == "Exchange hashpartitioning"
 
