@@ -1,5 +1,6 @@
 """Strict checks of document texts. The malformed documents are made up for the test."""
 
+import gzip
 import json
 from xml.etree import ElementTree
 
@@ -8,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from thermofeed.plans.feeds import parse_nutrition_documents, parse_pet_documents, pet_rows
+from thermofeed.sources.documents import SCAN_TASKS, document_scan
 
 JSON = ['{"pets": []}', ' {"pets": null} ', '{"pets": [{"name": "a"}]} {"pets": []}', '{"pets": []} }', '{"pets": []}, {"pets": []}', '{"pets": [}',
         '{"pets":[{"name":"a"}]}],"x":[{}', '{}],"only":[{"pets":[{"name":"forged"}]}', '{}]} {}', '{}]] {}', '{}],[{}', '{}]}',
@@ -56,3 +58,27 @@ def test_numbers_among_foods_keep_their_spelling(spark):
 def test_xml_documents_are_well_formed(spark, text):
     valid = parse_nutrition_documents(spark.createDataFrame([(1, text)], "doc_id long, body string")).first().valid
     assert valid == (strict(ElementTree.fromstring, text.encode()) is not None)
+
+
+def test_small_files_share_tasks_and_need_no_text_reader(spark, tmp_path, capsys):
+    # Made-up files, one of them with bytes that are no valid text.
+    want = {f"{i}.txt": f"text {i}\r\n".encode() for i in range(SCAN_TASKS + 50)} | {"odd.txt": b"x\xff\n"}
+    for name, body in want.items():
+        (tmp_path / name).write_bytes(body)
+
+    def scanned():
+        rows = document_scan(spark, str(tmp_path)).selectExpr("path", "cast(body as binary) as body").collect()
+        return {r.path.rsplit("/", 1)[1]: bytes(r.body) for r in rows}
+
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # one file a task
+    try:
+        docs = document_scan(spark, str(tmp_path))
+        assert docs.rdd.getNumPartitions() == SCAN_TASKS
+        docs.explain()
+        assert "FileScan text" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert scanned() == want
+    (tmp_path / "packed.TXT.GZ").write_bytes(gzip.compress(b"packed text"))
+    assert scanned() == want | {"packed.TXT.GZ": b"packed text"}
