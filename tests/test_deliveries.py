@@ -77,6 +77,34 @@ def test_a_delivery_taken_in_twice_changes_nothing(spark):
     assert {(r.room_id, r.readings, r.total_temp) for r in deliveries.published_figures(spark, root).collect()} == {("A", 2, 50), ("B", 1, 5)}
 
 
+def test_each_delivery_reads_only_its_own_readings(spark, tmp_path, monkeypatch):
+    table, read, restate = f"{tmp_path}/deliveries", [], deliveries.restate_delivery
+    delivery(spark, 2, ("A", "1:00", 20), ("B", "1:00", 5)).union(delivery(spark, 4, ("A", "3:00", 30))).coalesce(1).write.parquet(table)
+
+    def restate_and_note_files(rows, *args, **options):
+        read.append({r[0] for r in rows.select(F.input_file_name()).collect()})
+        restate(rows, *args, **options)
+
+    monkeypatch.setattr(deliveries, "restate_delivery", restate_and_note_files)
+    deliveries.restate_deliveries(spark.read.parquet(table), f"{tmp_path}/figures")
+    assert len(read) == 2 and all(read) and not read[0] & read[1]
+
+
+@pytest.mark.parametrize("at_once", [True, False])
+def test_readings_without_an_id_count_in_each_delivery(spark, tmp_path, at_once):
+    first, second = (delivery(spark, hour, ("A", "1:00", 20), ("A", "1:00", 20)).withColumn("id", F.lit(None).cast("string")) for hour in (2, 4))
+    for batch in [first.union(second)] if at_once else [first, second]:
+        deliveries.restate_deliveries(batch, f"{tmp_path}/figures")
+    assert [(r.delivered_at.hour, r.readings, r.prev_readings) for r in deliveries.restatements(spark, f"{tmp_path}/figures").orderBy("delivered_at").collect()] \
+        == [(2, 1, 0), (4, 2, 1)]
+
+
+def test_one_delivery_can_be_taken_in_by_itself(spark, tmp_path):
+    for _ in range(2):
+        deliveries.restate_delivery(delivery(spark, 2, ("A", "1:00", 20), ("A", "1:30", 30)), f"{tmp_path}/figures")
+    assert [(r.readings, r.total_temp) for r in deliveries.published_figures(spark, f"{tmp_path}/figures").collect()] == [(2, 50)]
+
+
 def test_silence_is_found_across_restarts(spark):
     source, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
     batches = [[(2, ("A", "1:00", 1), ("B", "1:30", 1))], [(4, ("B", "3:00", 1)), (5, ("B", "4:00", 1), (None, "4:00", 1))], [(6, ("B", None, 1))],

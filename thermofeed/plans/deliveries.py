restate_daily_room_temps: find new readings once for all deliveries

Symptom: restate_daily_room_temps read its whole input again for every delivery, and compared each delivery with the stored readings of the ones before it.
Evidence: over 1.5 million delivered rows in 24 deliveries, 81.9 million rows were read and 256 MB shuffled, at 54 CPU seconds.
Fix: the new readings of all given deliveries are found in one pass and stored by delivery, so each delivery reads only its own; stored readings are compared once per call.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1026 -> 314 s, shuffle 2.53 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 0.42 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 187 -> 84 MB; at 6 GB of input CPU 2560 -> 577 s, shuffle 14.72 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 40.98 -> 2.34 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 344 -> 268 MB; with hot keys, at 1 GB of input CPU 928 -> 318 s, shuffle 2.49 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 0.41 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 153 -> 84 MB.

@@ -13,16 +13,20 @@ from thermofeed.functions.dates import parse_day_first
 from thermofeed.operators.joins import join_small, materialize
 from thermofeed.plans.readings import indoor_rows
 from thermofeed.session import work_dir
+from thermofeed.sources.store import VersionedTable
 from thermofeed.sources.tables import read_table
 from thermofeed.streaming.common import read_batches, read_newest_rows, recorded_attempts, write_batch
 
 # Share of readings that the chosen watermark delay may drop.
 DROPPED_AT_MOST = 0.01
+# A task that looks for new readings keeps about this many.
+READINGS_PER_TASK = 200_000
 
 DELIVERED_READINGS = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("room_id", T.StringType()), T.StructField("noted_at", T.TimestampNTZType()),
     T.StructField("temp", T.LongType()),
 ])
+NEW_READINGS = T.StructType([*DELIVERED_READINGS, T.StructField("delivered_at", T.TimestampNTZType())])
 DAILY_FIGURES = T.StructType([
     T.StructField("room_id", T.StringType()), T.StructField("noted_date", T.DateType()), T.StructField("delivered_at", T.TimestampNTZType()),
     T.StructField("readings", T.LongType()), T.StructField("total_temp", T.LongType()),
@@ -60,19 +64,34 @@ def watermark_delays(deliveries: DataFrame, at_most: float = DROPPED_AT_MOST) ->
         F.col("delay_hours").cast("int").alias("delay_hours"), "timed_readings", "dropped_readings", "damaged_windows", "chosen")
 
 
-def restate_delivery(delivery: DataFrame, root: str) -> None:
+def new_readings(deliveries: DataFrame, root: str) -> DataFrame:
+    """Usable readings that are not stored under ``root`` yet, each once, with the first of ``deliveries`` that brings it.
+
+    A reading without an id equals none of another delivery. Readings are dealt over as many tasks as their
+    number asks for before they are compared, so that no task keeps the readings of a whole input split.
+    """
+    spark, keys = deliveries.sparkSession, DELIVERED_READINGS.fieldNames()
+    usable = indoor_rows(deliveries).filter(F.col("room_id").isNotNull() & F.col("temp").isNotNull() & F.col("noted_date").isNotNull())
+    timed = usable.select("id", "room_id", parse_day_first("noted_date").alias("noted_at"), "temp", "delivered_at")
+    own_delivery = F.when(F.col("id").isNull(), F.col("delivered_at")).alias("own_delivery")
+    rows = timed.repartition(usable.count() // READINGS_PER_TASK + 2, *keys).groupBy(*keys, own_delivery) \
+        .agg(F.min("delivered_at").alias("delivered_at")).drop("own_delivery")
+    if recorded_attempts(spark, root) is None:
+        return rows
+    first, last = timed.agg(F.min("noted_at"), F.max("noted_at")).first()
+    known = read_batches(spark, root, "readings", DELIVERED_READINGS).filter(F.col("noted_at").between(F.lit(first), F.lit(last)))
+    return rows.join(known, keys, "left_anti")
+
+
+def restate_delivery(delivery: DataFrame, root: str, only_new: bool = False) -> None:
     """Take the readings of one delivery into the published daily room temperatures under ``root``.
 
     Readings that an earlier delivery brought change nothing, so a delivery may be taken in again. Only the stored
     readings of the days that the delivery concerns are looked at, and only the figures it changes are published. Readings
-    and figures become visible together.
+    and figures become visible together. With ``only_new``, ``delivery`` holds rows of ``new_readings``.
     """
     spark = delivery.sparkSession
-    usable = indoor_rows(delivery).filter(F.col("room_id").isNotNull() & F.col("temp").isNotNull() & F.col("noted_date").isNotNull())
-    rows = usable.groupBy("id", "room_id", parse_day_first("noted_date").alias("noted_at"), "temp").agg(F.max("delivered_at").alias("delivered_at"))
-    first, last = rows.agg(F.min("noted_at"), F.max("noted_at")).first()
-    known = read_batches(spark, root, "readings", DELIVERED_READINGS).filter(F.col("noted_at").between(F.lit(first), F.lit(last)))
-    new = materialize(rows.join(known, DELIVERED_READINGS.fieldNames(), "left_anti"))
+    new = delivery if only_new else materialize(new_readings(delivery, root))
     changes = new.groupBy("room_id", F.to_date("noted_at").alias("noted_date"), "delivered_at").agg(F.count(F.lit(1)).alias("more"), F.sum("temp").alias("warmer"))
     published = published_figures(spark, root).select(*FIGURE_KEYS, F.col("readings").alias("prev_readings"), F.col("total_temp").alias("prev_total_temp"))
     before = F.coalesce("prev_readings", F.lit(0))
@@ -97,9 +116,16 @@ def restatements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restate_deliveries(deliveries: DataFrame, root: str) -> None:
-    """Take in several deliveries, one after another in the order they came."""
+    """Take in several deliveries, one after another in the order they came.
+
+    Their new readings are found in one pass and stored by delivery, so that each delivery reads only its own.
+    """
+    spark = deliveries.sparkSession
+    by_delivery = VersionedTable(spark, work_dir(spark, "new_readings"), NEW_READINGS, partition_by="delivered_at")
+    by_delivery.replace(new_readings(deliveries, root))
+    new = by_delivery.read()
     for row in deliveries.select("delivered_at").distinct().orderBy("delivered_at").toLocalIterator():
-        restate_delivery(deliveries.filter(F.col("delivered_at") == F.lit(row.delivered_at)), root)
+        restate_delivery(new.filter(F.col("delivered_at") == F.lit(row.delivered_at)), root, only_new=True)
 
 
 # -- jobs ------------------------------------------------------------------
