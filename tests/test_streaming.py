@@ -85,6 +85,18 @@ def test_a_small_batch_publishes_only_the_hours_it_changed(spark):
     assert hours == {h: (1, 20, 20.0) for h in range(24)} | {2: (2, 30, 25.0)}
 
 
+def test_rows_of_a_single_batch_are_not_dealt_again(spark, tmp_path, capsys):
+    from thermofeed.streaming.common import read_newest_rows, write_batch
+
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "room string, n int")
+    for batch, want in ((0, {("a", 1), (None, 2)}), (0, {("a", 1), (None, 2)}), (1, {("a", 3), (None, 2)})):
+        write_batch({"out": rows if batch == 0 else spark.createDataFrame([("a", 3)], rows.schema)}, str(tmp_path), batch)
+        newest = read_newest_rows(spark, str(tmp_path), "out", rows.schema, ["room"])
+        newest.explain()
+        assert ("hashpartitioning(room" in capsys.readouterr().out) == (batch > 0)
+        assert _rows(newest) == dict.fromkeys(want, 1)
+
+
 def test_a_replayed_export_batch_leaves_the_reading_table_unchanged(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="out-")
     files = spark.read.parquet(f"{odd_dir}/iot_exports.parquet").limit(20)

@@ -92,20 +92,20 @@ def restate_delivery(delivery: DataFrame, root: str, only_new: bool = False) ->
     """
     spark = delivery.sparkSession
     new = delivery if only_new else materialize(new_readings(delivery, root))
+    attempts = recorded_attempts(spark, root)
+    runs = 0 if attempts is None else attempts.count()
     changes = new.groupBy("room_id", F.to_date("noted_at").alias("noted_date"), "delivered_at").agg(F.count(F.lit(1)).alias("more"), F.sum("temp").alias("warmer"))
-    published = published_figures(spark, root).select(*FIGURE_KEYS, F.col("readings").alias("prev_readings"), F.col("total_temp").alias("prev_total_temp"))
+    published = published_figures(spark, root, runs).select(*FIGURE_KEYS, F.col("readings").alias("prev_readings"), F.col("total_temp").alias("prev_total_temp"))
     before = F.coalesce("prev_readings", F.lit(0))
     figures = changes.join(published, FIGURE_KEYS, "left").select(
         *FIGURE_KEYS, "delivered_at", (before + F.col("more")).alias("readings"), (F.coalesce("prev_total_temp", F.lit(0)) + F.col("warmer")).alias("total_temp"),
         before.alias("prev_readings"), "prev_total_temp")
-    attempts = recorded_attempts(spark, root)
-    runs = 0 if attempts is None else attempts.count()
     write_batch({"readings": new.select(*DELIVERED_READINGS.fieldNames()), "figures": figures}, root, runs)
 
 
-def published_figures(spark: SparkSession, root: str) -> DataFrame:
-    """The published table: readings and their total temperature per room and date, as of the last delivery."""
-    return read_newest_rows(spark, root, "figures", DAILY_FIGURES, FIGURE_KEYS)
+def published_figures(spark: SparkSession, root: str, runs: int | None = None) -> DataFrame:
+    """The published table: readings and their total temperature per room and date, as of the last of ``runs`` deliveries."""
+    return read_newest_rows(spark, root, "figures", DAILY_FIGURES, FIGURE_KEYS, runs)
 
 
 def restatements(spark: SparkSession, root: str) -> DataFrame:

@@ -101,12 +101,18 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     return _attempts_of(spark, root, name, schema, attempts).select(*schema.fieldNames())
 
 
-def read_newest_rows(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest row of each key in table ``name``, for results that publish only what a batch changed."""
+def read_newest_rows(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str], batches: int | None = None) -> DataFrame:
+    """The newest row of each key in table ``name``, for results that publish only what a batch changed.
+
+    A batch publishes a key once, so the rows of a single batch are read as they are; only later batches
+    call for comparing them. ``batches`` is the number of recorded batches, where it is known.
+    """
     attempts = recorded_attempts(spark, root)
     if attempts is None:
         return spark.createDataFrame([], schema)
     rows = _attempts_of(spark, root, name, schema, attempts)
+    if (attempts.count() if batches is None else batches) == 1:
+        return rows.select(*schema.fieldNames())
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in keys]), "batch_id").alias("newest"))
     return newest.select(*[F.col(c) if c in keys else F.col("newest").getField(c).alias(c) for c in schema.fieldNames()])
 
